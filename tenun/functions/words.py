@@ -9,11 +9,11 @@ giving "... MILIAR MILIAR" for 10^18 and above.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenun.functions.numbers import dec, round_half_up
-from tenun.functions.text import as_col, is_value
+from tenun.functions.numbers import round_half_up
+from tenun.functions.text import is_value
 
 # Indonesian words for the digits 1 to 9 (index 0 is unused).
 UNITS = ["", "SATU", "DUA", "TIGA", "EMPAT", "LIMA", "ENAM", "TUJUH", "DELAPAN", "SEMBILAN"]
@@ -55,16 +55,7 @@ def _group(n: Column) -> Column:
     return F.when(n > 0, F.element_at(_table(), (n + 1).cast("int")))
 
 
-def _int_div(x: Column, divisor: int) -> Column:
-    """Exact integer quotient of a non-negative decimal integer."""
-    d = dec(divisor, 38, 0)
-    return (x - F.pmod(x, d)) / d
-
-
-def _spell_below_billion(g: Column) -> Column:
-    millions = _int_div(g, 10**6).cast("long")
-    thousands = F.pmod(_int_div(g, 1000), dec(1000, 38, 0)).cast("long")
-    units = F.pmod(g, dec(1000, 38, 0)).cast("long")
+def _words_below_billion(millions: Column, thousands: Column, units: Column) -> Column:
     return F.concat_ws(
         " ",
         F.when(millions > 0, F.concat(_group(millions), F.lit(" JUTA"))),
@@ -75,38 +66,51 @@ def _spell_below_billion(g: Column) -> Column:
     )
 
 
-def spell_whole(w: Column) -> Column:
-    """Words of a non-negative whole number below 10^27 (NOL for zero)."""
-    w = w.cast("decimal(38,0)")
-    g0 = F.pmod(w, dec(10**9, 38, 0))
-    high = _int_div(w, 10**9)
-    g1 = F.pmod(high, dec(10**9, 38, 0))
-    g2 = _int_div(high, 10**9)
-    text = F.concat_ws(
-        " ",
-        F.when(g2 > 0, _spell_below_billion(g2)),
-        F.when(g2 > 0, F.lit("MILIAR")),
-        F.when(g1 > 0, _spell_below_billion(g1)),
-        F.when((g2 > 0) | (g1 > 0), F.lit("MILIAR")),
-        F.when(g0 > 0, _spell_below_billion(g0)),
-    )
-    return F.when(w == 0, F.lit("NOL")).otherwise(text)
+# Whole parts up to 27 digits: three 9-digit groups of three 3-digit parts.
+DIGITS = 27
 
 
-def spell_amount(total: Column | str, currency: Column | str) -> Column:
-    """An amount in words with DOLLAR (for USD) or RUPIAH and the cents as SEN.
+def with_spelled_amount(df: DataFrame, total: str, currency: str, name: str = "words") -> DataFrame:
+    """Add ``name``: the amount in words with DOLLAR (for USD) or RUPIAH and the cents as SEN.
 
-    The total is rounded half up to cents first; a negative total gives null.
+    The total is rounded half up to cents; a negative total gives null. The
+    rounded amount is split through its plain decimal text into 3-digit parts
+    (left-padded to 27 digits), which is exact and avoids 38-digit decimal
+    arithmetic per row.
     """
-    amount = as_col(total)
-    cents_total = round_half_up(amount, 2)
-    whole = F.floor(cents_total)
-    cents = ((cents_total - whole) * F.lit(100)).cast("long")
-    unit = F.when(is_value(currency, "usd"), F.lit("DOLLAR")).otherwise(F.lit("RUPIAH"))
-    words = F.concat_ws(
+    amount = F.col(total)
+    text = round_half_up(amount, 2).cast("decimal(38,2)").cast("string")
+    staged = df.withColumn("_sp_text", F.when(amount >= 0, text))
+    whole = F.substring_index(F.col("_sp_text"), ".", 1)
+    staged = staged.select(
+        "*",
+        F.lpad(whole, DIGITS, "0").alias("_sp_digits"),
+        F.substring_index(F.col("_sp_text"), ".", -1).cast("int").alias("_sp_cents"),
+        (whole == F.lit("0")).alias("_sp_zero"),
+    )
+    parts = [
+        F.substring(F.col("_sp_digits"), 3 * k + 1, 3).cast("int").alias(f"_sp_p{k}")
+        for k in range(DIGITS // 3)
+    ]
+    staged = staged.select("*", *parts)
+
+    def p(k: int) -> Column:
+        return F.col(f"_sp_p{k}")
+
+    g2 = (p(0) + p(1) + p(2)) > 0
+    g1 = (p(3) + p(4) + p(5)) > 0
+    g0 = (p(6) + p(7) + p(8)) > 0
+    spelled = F.concat_ws(
         " ",
-        spell_whole(whole),
-        unit,
-        F.when(cents > 0, F.concat(_group(cents), F.lit(" SEN"))),
+        F.when(g2, _words_below_billion(p(0), p(1), p(2))),
+        F.when(g2, F.lit("MILIAR")),
+        F.when(g1, _words_below_billion(p(3), p(4), p(5))),
+        F.when(g2 | g1, F.lit("MILIAR")),
+        F.when(g0, _words_below_billion(p(6), p(7), p(8))),
     )
-    return F.when(amount >= 0, words)
+    spelled = F.when(F.col("_sp_zero"), F.lit("NOL")).otherwise(spelled)
+    unit = F.when(is_value(currency, "usd"), F.lit("DOLLAR")).otherwise(F.lit("RUPIAH"))
+    cents = F.col("_sp_cents")
+    words = F.concat_ws(" ", spelled, unit, F.when(cents > 0, F.concat(_group(cents), F.lit(" SEN"))))
+    scratch = [c for c in staged.columns if c.startswith("_sp_")]
+    return staged.withColumn(name, F.when(F.col("_sp_text").isNotNull(), words)).drop(*scratch)

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from tenun.functions.formats import date_text, money_text
 from tenun.functions.text import is_value
-from tenun.functions.words import spell_amount
+from tenun.functions.words import with_spelled_amount
 from tenun.operators import invoices as ops
 from tenun.plans.output import fresh_path, write_new
 from tenun.plans.sqltext import reference_sql
@@ -207,10 +207,8 @@ def spell_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals = ops.invoice_totals(t.invoices, t.invoice_lines)
     heads = t.invoices.select(F.col("id").alias("_iid"), "currency")
     joined = totals.join(heads, totals["invoice_id"] == heads["_iid"], "inner")
-    return joined.select(
-        "invoice_id", F.col("total").cast(DecimalType(38, 12)).alias("total"),
-        spell_amount(F.col("total"), F.col("currency")).alias("words"),
-    )
+    spelled = with_spelled_amount(joined, "total", "currency", "words")
+    return spelled.select("invoice_id", F.col("total").cast(DecimalType(38, 12)).alias("total"), "words")
 
 
 def format_amounts(spark: SparkSession, folder: str) -> DataFrame:
