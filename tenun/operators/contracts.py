@@ -294,3 +294,37 @@ def quality_default_fill(contracts: DataFrame, defaults: DataFrame) -> DataFrame
         contracts["id"], contracts["customer_id"],
         F.coalesce(clean(contracts["quality"]), d["_dq"]).alias("quality"),
     )
+
+
+def unpack_invoice_refs(packed: DataFrame, key: str = "contract_id",
+                        column: str = "invoice_numbers") -> DataFrame:
+    """Link rows rebuilt from packed ``id::number`` text joined by ``||``.
+
+    Empty pieces are dropped and the rest numbered from 1; the id is the text
+    before the first ``::`` and the number the text after it (null without one).
+    """
+    pieces = F.filter(F.split(F.col(column), r"\|\|"), lambda p: p != F.lit(""))
+    exploded = packed.select(key, F.posexplode(pieces).alias("_pos", "_piece"))
+    sep = F.instr(F.col("_piece"), "::")
+    return exploded.select(
+        key,
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        F.when(sep > 0, F.substring_index(F.col("_piece"), "::", 1)).otherwise(F.col("_piece"))
+        .try_cast("long").alias("invoice_id"),
+        F.when(sep > 0, F.expr("substr(_piece, instr(_piece, '::') + 2)")).alias("invoice_no"),
+    )
+
+
+# Known statuses of each document kind, as the lists label them.
+CONTRACT_STATUSES = ["draft", "confirmed", "done", "cancelled"]
+INVOICE_STATUSES = ["draft", "finalized", "paid", "cancelled"]
+
+
+def status_label(status, known: list[str]):
+    """Known status with an initial capital; blank or null as ``-``; others as stored."""
+    n = F.lower(trimmed(status))
+    return (
+        F.when(F.coalesce(trimmed(status), F.lit("")) == "", F.lit("-"))
+        .when(n.isin(known), F.initcap(n))
+        .otherwise(status)
+    )

@@ -282,3 +282,47 @@ LINE_ORDINALS_SQL = """
 SELECT id, contract_id, (row_number() OVER (PARTITION BY contract_id ORDER BY id))::INTEGER AS line_no
 FROM contract_lines
 """.strip()
+
+
+def unpack_invoice_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract-to-invoice link rows rebuilt from the register's packed invoice numbers."""
+    t = Tables(spark, folder)
+    return ops.unpack_invoice_refs(ops.contract_invoices(t.contracts, t.invoices))
+
+
+UNPACK_INVOICE_REFS_SQL = reference_sql("WITH " + _REGISTER_CTES + """
+SELECT contract_id, (row_number() OVER (PARTITION BY contract_id ORDER BY invoice_id))::INTEGER AS position,
+       invoice_id, invoice_no
+FROM pairs
+""")
+
+
+def status_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display label of every contract and invoice status."""
+    t = Tables(spark, folder)
+    contracts = t.contracts.select(
+        F.lit("contract").alias("kind"), "id",
+        ops.status_label(F.col("status"), ops.CONTRACT_STATUSES).alias("label"),
+    )
+    invoices = t.invoices.select(
+        F.lit("invoice").alias("kind"), "id",
+        ops.status_label(F.col("status"), ops.INVOICE_STATUSES).alias("label"),
+    )
+    return contracts.unionByName(invoices)
+
+
+STATUS_LABELS_SQL = reference_sql("""
+SELECT 'contract' AS kind, id,
+       CASE WHEN coalesce(trim(status, __WS__), '') = '' THEN '-'
+            WHEN lower(trim(status, __WS__)) IN ('draft', 'confirmed', 'done', 'cancelled')
+              THEN upper(left(lower(trim(status, __WS__)), 1)) || substr(lower(trim(status, __WS__)), 2)
+            ELSE status END AS label
+FROM contracts
+UNION ALL
+SELECT 'invoice', id,
+       CASE WHEN coalesce(trim(status, __WS__), '') = '' THEN '-'
+            WHEN lower(trim(status, __WS__)) IN ('draft', 'finalized', 'paid', 'cancelled')
+              THEN upper(left(lower(trim(status, __WS__)), 1)) || substr(lower(trim(status, __WS__)), 2)
+            ELSE status END
+FROM invoices
+""")
