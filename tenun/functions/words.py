@@ -47,7 +47,9 @@ BELOW_THOUSAND = [spell_below_thousand(n) for n in range(1000)]
 
 
 def _table() -> Column:
-    return F.array(*[F.lit(w) for w in BELOW_THOUSAND])
+    # One string literal split into the array: Spark folds it to a constant,
+    # and building it costs one call instead of a thousand literals.
+    return F.split(F.lit("|".join(BELOW_THOUSAND)), "[|]")
 
 
 def _group(n: Column) -> Column:
