@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tenun.functions.formats import date_text
+from tenun.functions.formats import date_text, id_style, us_number
 from tenun.functions.text import clean, is_idr, trimmed
 from tenun.functions.words import with_spelled_amount
 from tenun.operators import contracts as cops
 from tenun.operators import invoices as iops
 from tenun.operators import samples as sops
+from tenun.operators.ordinals import with_ordinal
 
 
 def _numbered(lines, make):
@@ -120,9 +121,20 @@ def _fill(template: str, **values) -> F.Column:
     return F.concat(*parts)
 
 
+LINES_PER_PAGE = 500
+
+
 def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFrame,
-                       products: DataFrame, rates: DataFrame, terms: ContractTerms) -> DataFrame:
-    """One nested document per contract: header, customer, rate, lines in both units, remarks."""
+                       products: DataFrame, rates: DataFrame, terms: ContractTerms,
+                       lines_per_page: int = LINES_PER_PAGE) -> DataFrame:
+    """Printed contracts: one row per contract and page, lines in both units, remarks.
+
+    Lines are numbered within their contract (spread over tasks, so a contract
+    with very many lines is not numbered on one task) and grouped into pages of
+    at most ``lines_per_page``; no row ever holds an unbounded list. Every page
+    repeats the header, the contract total and the remarks; a contract without
+    lines has one page with no lines.
+    """
     values = cops.contract_line_values(lines, contracts)
     dual = cops.dual_unit_prices(lines, contracts, products, rates).withColumnRenamed("id", "_did").drop(
         "contract_id"
@@ -133,25 +145,34 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
         values.join(raw, values["id"] == raw["_rid"], "inner")
         .join(prods, F.col("product_id") == prods["_pid"], "left")
         .join(dual, values["id"] == dual["_did"], "left")
+        .select(
+            "id", "contract_id", trimmed("fabric_no").alias("fabric_no"),
+            trimmed("fabric_name").alias("fabric_name"), trimmed("color").alias("color"),
+            clean("unit").alias("unit"), "qty", "price", "amount", "other_unit", "other_qty",
+            "other_price", "other_amount",
+        )
     )
-    per = detailed.groupBy("contract_id").agg(
+    numbered = with_ordinal(detailed, ["id"], within=["contract_id"], name="line_no")
+    paged = numbered.withColumn("page", (F.floor((F.col("line_no") - 1) / lines_per_page) + 1).cast("int"))
+    per_page = paged.groupBy(F.col("contract_id").alias("_pcid"), "page").agg(
         F.sort_array(F.collect_list(F.struct(
-            "id", trimmed("fabric_no").alias("fabric_no"), trimmed("fabric_name").alias("fabric_name"),
-            trimmed("color").alias("color"), clean("unit").alias("unit"), "qty", "price", "amount",
-            "other_unit", "other_qty", "other_price", "other_amount",
-        ))).alias("_lines"),
-        F.sum("amount").alias("_total"),
+            F.col("line_no").cast("int").alias("line_no"), "fabric_no", "fabric_name", "color", "unit",
+            "qty", "price", "amount", "other_unit", "other_qty", "other_price", "other_amount",
+        ))).alias("lines")
+    )
+    per_contract = detailed.groupBy("contract_id").agg(
+        F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n")
     )
     quotes = rates.select(
         F.col("id").alias("_qid"), "sell_rate", F.to_date("created_at").alias("rate_date")
     )
     head = cops.with_customer(contracts, customers, address=True)
-    joined = head.join(per, head["id"] == per["contract_id"], "left").join(
+    joined = head.join(per_contract, head["id"] == per_contract["contract_id"], "left").join(
         quotes, head["rate_id"] == quotes["_qid"], "left"
     )
     contract_date = date_text(F.col("created_at"), "print")
     currency_name = F.when(is_idr(F.col("currency")), F.lit("IDR")).otherwise(F.lit("USD"))
-    rate_text = F.format_number(F.col("sell_rate"), 2)
+    rate_text = id_style(us_number(F.col("sell_rate"), 2))
     remarks = [F.lit(x) for x in terms.opening]
     if terms.rate:
         remarks.append(F.when(F.col("sell_rate") > 0, _fill(terms.rate, rate=rate_text, date=contract_date)))
@@ -163,19 +184,23 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
     notes = F.filter(
         F.array(clean("quality_note"), clean("note_ship")), lambda r: r.isNotNull()
     )
-    lines_arr = F.coalesce(F.col("_lines"), F.array())
-    return joined.select(
+    n_lines = F.coalesce(F.col("_n"), F.lit(0))
+    header = joined.select(
         F.col("id").alias("contract_id"), "contract_no", F.to_date("created_at").alias("doc_date"),
         "customer_name", "customer_address", "currency", "status", "jenis", "order_no", "date_ship",
         "sell_rate", "rate_date", clean("quality").alias("quality"),
-        _numbered(lines_arr, lambda x, n: F.struct(
-            n.alias("line_no"), x["fabric_no"].alias("fabric_no"), x["fabric_name"].alias("fabric_name"),
-            x["color"].alias("color"), x["unit"].alias("unit"), x["qty"].alias("qty"),
-            x["price"].alias("price"), x["amount"].alias("amount"), x["other_unit"].alias("other_unit"),
-            x["other_qty"].alias("other_qty"), x["other_price"].alias("other_price"),
-            x["other_amount"].alias("other_amount"),
-        )).alias("lines"),
+        n_lines.cast("long").alias("line_count"),
+        F.greatest(F.lit(1), F.ceil(n_lines / F.lit(lines_per_page))).cast("int").alias("pages"),
         F.coalesce(F.col("_total"), F.lit(0)).cast(DecimalType(38, 2)).alias("total"),
         notes.alias("notes"),
         F.transform(kept, lambda r, i: F.concat((i + 1).cast("string"), F.lit(". "), r)).alias("remarks"),
     )
+    pages = header.join(per_page, header["contract_id"] == per_page["_pcid"], "left")
+    empty = F.array().cast(per_page.schema["lines"].dataType)
+    return pages.select(
+        *[header[c] for c in header.columns[:13]],
+        F.coalesce(per_page["page"], F.lit(1)).alias("page"),
+        "pages", "line_count",
+        F.coalesce(per_page["lines"], empty).alias("lines"),
+        "total", "notes", "remarks",
+    )
