@@ -184,3 +184,21 @@ FROM sample_invoices s LEFT JOIN customers cu ON cu.id = s.customer_id
 LEFT JOIN sample_lines l ON l.invoice_sample_id = s.id
 GROUP BY ALL
 """)
+
+
+def sample_line_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample line numbered from 1 within its sample invoice, by line id."""
+    from pyspark.sql import functions as F
+
+    from tenun.operators.ordinals import with_ordinal
+
+    lines = Tables(spark, folder).sample_lines.select("id", "invoice_sample_id")
+    numbered = with_ordinal(lines, ["id"], within=["invoice_sample_id"], name="line_no")
+    return numbered.select("id", "invoice_sample_id", F.col("line_no").cast("int").alias("line_no"))
+
+
+SAMPLE_LINE_ORDINALS_SQL = """
+SELECT id, invoice_sample_id,
+       (row_number() OVER (PARTITION BY invoice_sample_id ORDER BY id))::INTEGER AS line_no
+FROM sample_lines
+""".strip()

@@ -191,3 +191,69 @@ WHERE created_at::DATE >= DATE '2026-11-13'
 UNION ALL
 SELECT 'product', id, updated_at FROM products WHERE updated_at::DATE >= DATE '2026-11-13'
 """.strip()
+
+
+def spare_part_page(spark: SparkSession, folder: str, q: str = "", group: str | None = None,
+                    page: int = 1, size: int = 15) -> DataFrame:
+    """One page of the warehouse list: matching spare parts with group names, newest id first."""
+    t = Tables(spark, folder)
+    found = ops.search_spare_parts(t.spare_parts, q, group).select(
+        "id", "kode_barang", "nama_barang", "kode_grup", "grup", "quantity"
+    )
+    paged = ops.page(found, [F.col("id").desc()], page, size)
+    return paged.select(
+        "row_no", "id", "kode_barang", "nama_barang", "kode_grup", "grup", "quantity",
+        "total_rows", "pages", "page",
+    )
+
+
+SPARE_PART_PAGE_SQL = """
+WITH n AS (SELECT count(*) AS total FROM spare_parts),
+r AS (SELECT row_number() OVER (ORDER BY id DESC) AS row_no, id, kode_barang, nama_barang, kode_grup,
+             grup, quantity FROM spare_parts)
+SELECT r.*, n.total AS total_rows, greatest(1, ceil(n.total / 15))::BIGINT AS pages, 1::BIGINT AS page
+FROM r, n WHERE r.row_no <= 15
+""".strip()
+
+
+def customer_page(spark: SparkSession, folder: str, q: str = "", page: int = 1,
+                  size: int = 10) -> DataFrame:
+    """One page of the customer list (optionally searched), newest id first."""
+    t = Tables(spark, folder)
+    found = ops.search_customers(t.customers, q).select("id", "name", "address", "phone", "email")
+    paged = ops.page(found, [F.col("id").desc()], page, size)
+    return paged.select("row_no", "id", "name", "address", "phone", "email", "total_rows", "pages", "page")
+
+
+CUSTOMER_PAGE_SQL = """
+WITH n AS (SELECT count(*) AS total FROM customers),
+r AS (SELECT row_number() OVER (ORDER BY id DESC) AS row_no, id, name, address, phone, email
+      FROM customers)
+SELECT r.*, n.total AS total_rows, greatest(1, ceil(n.total / 10))::BIGINT AS pages, 1::BIGINT AS page
+FROM r, n WHERE r.row_no <= 10
+""".strip()
+
+
+def rate_history_page(spark: SparkSession, folder: str, page: int = 1, size: int = 10) -> DataFrame:
+    """One page of the quote history, newest first, with spread and the latest flagged."""
+    from tenun.operators.rates import rate_history
+
+    history = rate_history(Tables(spark, folder).rates)
+    paged = ops.page(history, ["position"], page, size)
+    return paged.select(
+        "row_no", "position", "id", "created_at", "sell_rate", "buy_rate", "spread", "is_latest",
+        "total_rows", "pages", "page",
+    )
+
+
+RATE_HISTORY_PAGE_SQL = """
+WITH n AS (SELECT count(*) AS total FROM rates),
+r AS (SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC) AS position, id, created_at,
+             sell_rate, buy_rate,
+             CASE WHEN sell_rate <> 0 AND buy_rate <> 0 THEN (sell_rate - buy_rate)::DECIMAL(11,2) END
+               AS spread
+      FROM rates)
+SELECT position AS row_no, position, id, created_at, sell_rate, buy_rate, spread, position = 1 AS is_latest,
+       n.total AS total_rows, greatest(1, ceil(n.total / 10))::BIGINT AS pages, 1::BIGINT AS page
+FROM r, n WHERE position <= 10
+""".strip()
