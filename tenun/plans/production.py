@@ -110,12 +110,38 @@ def production_history(spark: SparkSession, folder: str) -> DataFrame:
     return ops.production_history(t.contracts, t.batches)
 
 
+PRODUCTION_HISTORY_SQL = reference_sql("""
+SELECT c.id AS contract_id, b.id AS batch_id, b.no_batch, b.kode_kain, b.warna, b.no_wo, b.panjang_greige,
+       coalesce(list_transform(list_sort(b.riwayat), lambda s: {
+           'step_id': s.id, 'proses_produksi': s.proses_produksi, 'mesin': s.mesin,
+           'nama_operator': s.nama_operator, 'waktu_mulai': s.waktu_mulai, 'waktu_selesai': s.waktu_selesai,
+           'status': CASE WHEN s.waktu_selesai IS NOT NULL THEN 'done' ELSE 'in_progress' END}), [])
+         AS steps
+FROM contracts c
+JOIN batches b ON upper(trim(b.contract_no, __WS__)) = upper(trim(c.contract_no, __WS__))
+""")
+
+
 def inspection_history(spark: SparkSession, folder: str) -> DataFrame:
     """Inspected pieces of each contract, nested under their lot, with lot totals."""
     t = Tables(spark, folder)
     return ops.inspection_history(t.contracts, t.inspections)
 
 
+INSPECTION_HISTORY_SQL = reference_sql("""
+WITH p AS (SELECT DISTINCT id, upper(trim(contract_no, __WS__)) AS k, trim(no_lot, __WS__) AS no_lot,
+                  no_pcs, panjang, grade, tanggal
+           FROM inspections WHERE contract_no IS NOT NULL),
+lots AS (SELECT k, no_lot, count(*)::BIGINT AS total_pcs,
+                coalesce(sum(panjang), 0)::DECIMAL(22,2) AS total_panjang,
+                list({'id': id, 'no_pcs': no_pcs, 'panjang': panjang, 'grade': grade, 'tanggal': tanggal}
+                     ORDER BY id) AS pieces
+         FROM p GROUP BY k, no_lot)
+SELECT c.id AS contract_id, lots.no_lot, lots.total_pcs, lots.total_panjang, lots.pieces
+FROM contracts c JOIN lots ON lots.k = upper(trim(c.contract_no, __WS__))
+""")
+
+
 def sample_line_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Sample lines repriced at the pinned sell rate (missing rate counts as 1, flagged)."""
     t = Tables(spark, folder)
