@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenun.functions.text import any_contains, contains_text, is_value, norm, trimmed
+from tenun.functions.text import WHITESPACE, any_contains, contains_text, is_value, norm, trimmed
 from tenun.operators.ordinals import with_ordinal
 
 # Above this many rows before the page, a page is cut from a distributed
@@ -48,8 +48,6 @@ def search_documents(df: DataFrame, columns: Sequence[str], q: str, status: str
 
 def search_spare_parts(parts: DataFrame, q: str, group: str | None = None) -> DataFrame:
     """Item code or name containing the trimmed query, optionally within one group code."""
-    from tenun.functions.text import WHITESPACE
-
     text = q.strip(WHITESPACE)
     found = search(parts, ["kode_barang", "nama_barang"], text)
     if group is not None:
@@ -59,8 +57,6 @@ def search_spare_parts(parts: DataFrame, q: str, group: str | None = None) -> Da
 
 def contract_candidates(contracts: DataFrame, picked: Sequence[int], q: str, n: int = 20) -> DataFrame:
     """Autocomplete: up to ``n`` unpicked contracts matching the trimmed text, newest id first."""
-    from tenun.functions.text import WHITESPACE
-
     text = q.strip(WHITESPACE)
     if not text:
         return contracts.limit(0).select(

@@ -195,8 +195,9 @@ def test_page_clamps_deep_pages(spark):
 
 
 def test_validation_first_failure_and_split(spark):
+    # Made-up lines; the first description is only white space (no-break space, byte-order mark).
     lines = make(spark, "sample_lines", [
-        {"id": 1, "invoice_sample_id": 1, "description": "  ﻿", "qty": D("0"), "price_usd": None},
+        {"id": 1, "invoice_sample_id": 1, "description": " \u00a0 \ufeff", "qty": D("0"), "price_usd": None},
         {"id": 2, "invoice_sample_id": 1, "description": "Kain", "qty": D("0"), "price_usd": None},
         {"id": 3, "invoice_sample_id": 1, "description": "Kain", "qty": D("1"), "price_usd": D("0")},
         {"id": 4, "invoice_sample_id": 1, "description": "Kain", "qty": D("1"), "price_usd": D("2")},
