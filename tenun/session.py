@@ -98,3 +98,23 @@ def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(src, dst))
+
+
+def settings_for_scale(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Shuffle and scan settings sized for an input of ``input_bytes`` on ``executor_cores`` cores.
+
+    Shuffles start with enough partitions that none exceeds the target size
+    (AQE coalesces small ones and splits skewed ones at run time); scans split
+    files at 128 MB; broadcast stays size-checked by the planner.
+    """
+    shuffle = max(executor_cores * 2, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
