@@ -196,3 +196,12 @@ def outstanding_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices neither paid nor cancelled; draft and null status included."""
     settled = is_value("status", "paid") | is_value("status", "cancelled")
     return invoices.filter(~settled)
+
+
+def with_product(lines: DataFrame, products: DataFrame,
+                 columns: tuple[str, ...] = ("fabric_no", "fabric_name", "color", "composition",
+                                             "price_m", "price_y")) -> DataFrame:
+    """Add product fields (fabric number, name, colour, composition, list prices) to lines."""
+    prods = products.select(F.col("id").alias("_product_key"), *columns)
+    joined = lines.join(prods, lines["product_id"] == prods["_product_key"], "left")
+    return joined.drop("_product_key")

@@ -136,3 +136,10 @@ def rate_calendar(rates: DataFrame, first_month: dt.date, last_month: dt.date) -
         (F.dayofweek("day") - 1).cast("int").alias("weekday"),
         quoted["_day"].isNotNull().alias("has_rate"),
     )
+
+
+def with_rate(docs: DataFrame, rates: DataFrame, key: str = "rate_id") -> DataFrame:
+    """Add ``sell_rate`` and ``buy_rate`` of the quote pinned by ``key`` (null when unknown)."""
+    quotes = rates.select(F.col("id").alias("_quote_id"), "sell_rate", "buy_rate")
+    joined = docs.join(quotes, docs[key] == quotes["_quote_id"], "left")
+    return joined.drop("_quote_id")

@@ -14,15 +14,13 @@ from pyspark.sql.types import DecimalType
 from tenun.functions.numbers import dec, round_half_up
 from tenun.functions.text import is_idr, is_value
 from tenun.operators.contracts import with_customer
+from tenun.operators.rates import with_rate
 
 
 def sample_line_prices(lines: DataFrame, samples: DataFrame, rates: DataFrame) -> DataFrame:
     """Per sample line: price in the sample's currency, amount, and whether the rate was missing."""
-    heads = samples.select(F.col("id").alias("_sid"), "currency", "rate_id")
-    quotes = rates.select(F.col("id").alias("_rid"), "sell_rate")
-    joined = lines.join(heads, lines["invoice_sample_id"] == heads["_sid"], "left").join(
-        quotes, F.col("rate_id") == quotes["_rid"], "left"
-    )
+    heads = with_rate(samples.select(F.col("id").alias("_sid"), "currency", "rate_id"), rates)
+    joined = lines.join(heads, lines["invoice_sample_id"] == heads["_sid"], "left")
     idr = is_idr(F.col("currency")) & heads["_sid"].isNotNull()
     missing = F.col("sell_rate").isNull() | (F.col("sell_rate") == F.lit(0))
     rate = F.when(missing, dec(1, 10, 2)).otherwise(F.col("sell_rate"))

@@ -105,3 +105,19 @@ def page(df: DataFrame, order: Sequence[str | Column], number: int, size: int =
     return sliced.withColumn("total_rows", F.lit(total).cast("long")).withColumn(
         "pages", F.lit(pages).cast("long")
     ).withColumn("page", F.lit(served).cast("long"))
+
+
+def with_spare_group(parts: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Spare parts with their group name, which may be missing.
+
+    ``groups`` holds ``(kode_grup, grup)``; without it the name exported on
+    the part rows is used. Group codes match trimmed and ignoring case.
+    """
+    if groups is None:
+        return parts
+    g = groups.select(norm("kode_grup").alias("_group_key"), F.col("grup").alias("_group_name")).dropDuplicates(
+        ["_group_key"]
+    )
+    joined = parts.drop("grup").join(g, norm(parts["kode_grup"]) == g["_group_key"], "left")
+    cols = [c if c != "grup" else "_group_name" for c in parts.columns]
+    return joined.select(*[F.col(c).alias("grup") if c == "_group_name" else F.col(c) for c in cols])

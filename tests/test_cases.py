@@ -223,3 +223,23 @@ def test_empty_tables_give_zero_rows(spark):
     assert [r.contracts for r in trend] == [0] * 6 and all(r.size == 6 for r in trend)
     assert contract_jobs.shipping_watchlist(spark, folder).count() == 0
     assert rates.latest_rate(make(spark, "rates", [])).count() == 0
+
+
+def test_lookups_keep_rows_without_parent(spark):
+    quotes = make(spark, "rates", [{"id": 5, "sell_rate": D("15000"), "buy_rate": D("14900")}])
+    docs = spark.createDataFrame([(1, 5), (2, 6), (3, None)], "id bigint, rate_id bigint")
+    got = {r.id: r.sell_rate for r in rates.with_rate(docs, quotes).collect()}
+    assert got == {1: D("15000.00"), 2: None, 3: None}
+    prods = make(spark, "products", [{"id": 1, "fabric_no": "FB-1", "price_m": D("2.5")}])
+    lines = make(spark, "invoice_lines", [{"id": 1, "invoice_id": 1, "product_id": 1},
+                                          {"id": 2, "invoice_id": 1, "product_id": 9}])
+    got = {r.id: (r.fabric_no, r.price_m) for r in invoices.with_product(lines, prods).collect()}
+    assert got == {1: ("FB-1", D("2.5000")), 2: (None, None)}
+
+
+def test_spare_group_names(spark):
+    parts = make(spark, "spare_parts", [{"id": 1, "kode_grup": " brg"}, {"id": 2, "kode_grup": "XYZ"},
+                                        {"id": 3, "kode_grup": None}])
+    groups = spark.createDataFrame([("BRG", "Bearing")], "kode_grup string, grup string")
+    got = {r.id: r.grup for r in search.with_spare_group(parts, groups).collect()}
+    assert got == {1: "Bearing", 2: None, 3: None}
