@@ -7,6 +7,7 @@ digits; "half up" in the business rules means the printed pages' rounding,
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -48,3 +49,17 @@ def ratio_percent(part: str | Column, whole: str | Column) -> Column:
     a = p * F.lit(200) + w
     b = w * F.lit(2)
     return ((a - F.pmod(a, b)) / b).cast("long")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a date or naive datetime, independent of any time zone.
+
+    ``F.lit(datetime)`` makes a zone-aware timestamp from the Python process's
+    zone; compared with the wall-clock columns it would shift by the offset
+    between that zone and the session's.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    else:
+        text = f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

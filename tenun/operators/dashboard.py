@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tenun.functions.numbers import ratio_percent
+from tenun.functions.numbers import ratio_percent, wall_clock
 from tenun.functions.text import is_idr, is_value
 from tenun.operators.invoices import outstanding_invoices
 
@@ -34,9 +34,7 @@ def month_bounds(as_of: dt.date, months_back: int = 0) -> tuple[dt.date, dt.date
 def _in_month(ts: str, as_of: dt.date):
     start, end = month_bounds(as_of)
     # A range test on the raw timestamp, so Parquet min/max statistics can skip row groups.
-    return (F.col(ts) >= F.lit(dt.datetime.combine(start, dt.time()))) & (
-        F.col(ts) < F.lit(dt.datetime.combine(end, dt.time()))
-    )
+    return (F.col(ts) >= wall_clock(start)) & (F.col(ts) < wall_clock(end))
 
 
 def currency_kpi(df: DataFrame, count_name: str, amount: str = "total") -> DataFrame:
@@ -98,8 +96,7 @@ def contract_trend(contracts: DataFrame, as_of: dt.date, months: int = 6) -> Dat
     )
     counts = (
         contracts.filter(
-            (F.col("created_at") >= F.lit(dt.datetime.combine(first, dt.time())))
-            & (F.col("created_at") < F.lit(dt.datetime.combine(end, dt.time())))
+            (F.col("created_at") >= wall_clock(first)) & (F.col("created_at") < wall_clock(end))
         )
         .groupBy(F.trunc("created_at", "month").alias("_m"))
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -118,7 +115,7 @@ def follow_up_counts(contracts: DataFrame, invoices: DataFrame, customers: DataF
                      products: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     """One row: draft contracts, draft invoices, new customers and updated products."""
     cutoff = as_of - dt.timedelta(days=days)
-    since = F.lit(dt.datetime.combine(cutoff, dt.time()))
+    since = wall_clock(cutoff)
     return count_rows([
         ("draft_contracts", contracts, is_value("status", "draft")),
         ("draft_invoices", invoices, is_value("status", "draft")),

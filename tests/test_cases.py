@@ -243,3 +243,16 @@ def test_spare_group_names(spark):
     groups = spark.createDataFrame([("BRG", "Bearing")], "kode_grup string, grup string")
     got = {r.id: r.grup for r in search.with_spare_group(parts, groups).collect()}
     assert got == {1: "Bearing", 2: None, 3: None}
+
+
+def test_month_figures_do_not_depend_on_the_session_zone(spark, small_dir):
+    before = dashboard_jobs.invoice_month_kpi(spark, small_dir).collect()
+    trend_before = dashboard_jobs.contract_trend(spark, small_dir).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        after = dashboard_jobs.invoice_month_kpi(spark, small_dir).collect()
+        trend_after = dashboard_jobs.contract_trend(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after and trend_before == trend_after
