@@ -44,7 +44,7 @@ def words_of(total: Decimal, currency: str | None) -> str | None:
     cents_total = total.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     whole = int(cents_total)
     cents = int((cents_total - whole) * 100)
-    unit = "DOLLAR" if (currency or "").strip(" \t\n\r ﻿").lower() == "usd" else "RUPIAH"
+    unit = "DOLLAR" if (currency or "").strip(WHITESPACE).lower() == "usd" else "RUPIAH"
     parts = [spell(whole) if whole else "NOL", unit]
     if cents:
         parts += [spell(cents), "SEN"]
@@ -61,7 +61,7 @@ def test_spelled_totals_match_python(spark, request, folder_name):
 
 def money(x: Decimal | None, currency: str | None, style: str) -> str:
     x = Decimal(0) if x is None else x
-    idr = (currency or "").strip(" \t\n\r ﻿").lower() == "idr"
+    idr = (currency or "").strip(WHITESPACE).lower() == "idr"
 
     def grouped(value: Decimal, places: int) -> str:
         q = value.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
