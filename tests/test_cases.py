@@ -256,3 +256,21 @@ def test_month_figures_do_not_depend_on_the_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after and trend_before == trend_after
+
+
+def test_rate_price_quantity_and_weekday_text(spark):
+    from tenun.functions.formats import quantity_text, rate_text, sample_price_text
+
+    df = spark.createDataFrame(
+        [(D("1234.5"), "IDR", dt.datetime(2026, 8, 5, 9, 7)), (None, "USD", None)],
+        "x decimal(26,8), c string, t timestamp_ntz",
+    )
+    rows = df.select(
+        money_text("x", "c", "contract"), rate_text("x"), rate_text("x", "printed_rate"),
+        sample_price_text("x"), quantity_text("x"), quantity_text("x", "list"),
+        date_text("t", "rate_list"), date_text("t", "rate_edit"), date_text("t", "print_short"),
+    ).collect()
+    assert tuple(rows[0]) == ("IDR 1.234,50", "Rp 1.234,5", "Rp 1.234,50", "$ 1,234.5000", "1.234,50",
+                              "1.234,5", "Rabu , 5 Agt 2026 09:07", "Rabu, 5 Agustus 2026 09:07",
+                              "5 Agt 2026")
+    assert tuple(rows[1]) == ("$ 0.00", "-", "-", "$ 0.0000", "0,00", "-", "-", "-", "-")
