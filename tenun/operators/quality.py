@@ -146,6 +146,7 @@ def normalize(raw: DataFrame, entity: str, defaults: dict | None = None) -> Data
     """
     fills = dict(FORM_DEFAULTS.get(entity, {}))
     fills.update(defaults or {})
+    fills = {k: v for k, v in fills.items() if v is not None}
     cols = []
     for f in raw.schema.fields:
         c = F.col(f.name)
@@ -198,3 +199,16 @@ def reference_checks(t) -> list:
         ("inspections.contract_no", t.inspections, number_key("contract_no"), t.contracts,
          number_key("contract_no"), "id"),
     ]
+
+
+def normalize_sample_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
+    """Sample lines cleaned like :func:`normalize`; an absent unit takes its header's, else Meter."""
+    heads = samples.select(F.col("id").alias("_sid"), clean("unit").alias("_head_unit"))
+    cleaned = normalize(lines, "sample_lines", {"unit": None})
+    joined = cleaned.join(heads, cleaned["invoice_sample_id"] == heads["_sid"], "left")
+    absent = lines.select("id", F.col("unit").isNull().alias("_absent"))
+    joined = joined.join(absent, "id")
+    unit = F.when(
+        F.col("_absent"), F.coalesce(F.col("_head_unit"), F.lit(FORM_DEFAULTS["sample_lines"]["unit"]))
+    ).otherwise(F.col("unit"))
+    return joined.select(*[unit.alias("unit") if c == "unit" else F.col(c) for c in lines.columns])

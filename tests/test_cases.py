@@ -274,3 +274,13 @@ def test_rate_price_quantity_and_weekday_text(spark):
                               "1.234,5", "Rabu , 5 Agt 2026 09:07", "Rabu, 5 Agustus 2026 09:07",
                               "5 Agt 2026")
     assert tuple(rows[1]) == ("$ 0.00", "-", "-", "$ 0.0000", "0,00", "-", "-", "-", "-")
+
+
+def test_sample_line_unit_defaults_to_its_header(spark):
+    heads = make(spark, "sample_invoices", [{"id": 1, "unit": " Yard"}, {"id": 2, "unit": None}])
+    lines = make(spark, "sample_lines", [
+        {"id": 1, "invoice_sample_id": 1, "unit": None}, {"id": 2, "invoice_sample_id": 2, "unit": None},
+        {"id": 3, "invoice_sample_id": 1, "unit": " "}, {"id": 4, "invoice_sample_id": 9, "unit": "meter "},
+    ])
+    got = {r.id: r.unit for r in quality.normalize_sample_lines(lines, heads).collect()}
+    assert got == {1: "Yard", 2: "Meter", 3: None, 4: "meter"}
