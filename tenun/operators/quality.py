@@ -204,11 +204,11 @@ def reference_checks(t) -> list:
 def normalize_sample_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
     """Sample lines cleaned like :func:`normalize`; an absent unit takes its header's, else Meter."""
     heads = samples.select(F.col("id").alias("_sid"), clean("unit").alias("_head_unit"))
-    cleaned = normalize(lines, "sample_lines", {"unit": None})
+    flagged = lines.withColumn("_absent_unit", F.col("unit").isNull())
+    cleaned = normalize(flagged, "sample_lines", {"unit": None})
     joined = cleaned.join(heads, cleaned["invoice_sample_id"] == heads["_sid"], "left")
-    absent = lines.select("id", F.col("unit").isNull().alias("_absent"))
-    joined = joined.join(absent, "id")
     unit = F.when(
-        F.col("_absent"), F.coalesce(F.col("_head_unit"), F.lit(FORM_DEFAULTS["sample_lines"]["unit"]))
+        F.col("_absent_unit"),
+        F.coalesce(F.col("_head_unit"), F.lit(FORM_DEFAULTS["sample_lines"]["unit"])),
     ).otherwise(F.col("unit"))
     return joined.select(*[unit.alias("unit") if c == "unit" else F.col(c) for c in lines.columns])
