@@ -157,47 +157,63 @@ def normalize(raw: DataFrame, entity: str, defaults: dict | None = None) -> Data
     return raw.select(*cols)
 
 
-def orphan_counts(checks: Sequence[tuple[str, DataFrame, Column, DataFrame, Column, str | None]]) -> DataFrame:
+def orphan_counts(checks: Sequence[tuple]) -> DataFrame:
     """``(check, orphans)`` for every reference with at least one orphan.
 
-    Each check is ``(name, child, child_key, parent, parent_key, distinct_on)``:
-    a child row is an orphan when its key is not null and no parent has it
-    (a left anti join). ``distinct_on`` counts distinct values of that column.
+    Each check is ``(name, child, child_key, parent_name, parent, parent_key,
+    distinct_on)``: a child row is an orphan when its key is not null and no
+    parent has it. Checks against the same parent are unioned and answered by
+    one left anti join, so each parent key set is scanned and shuffled once.
+    ``distinct_on`` counts distinct values of that column instead of rows.
     """
+    by_parent: dict[str, list] = {}
+    for check in checks:
+        by_parent.setdefault(check[3], []).append(check)
+    distinct_checks = [c[0] for c in checks if c[6]]
     parts = []
-    for name, child, child_key, parent, parent_key, distinct_on in checks:
+    for items in by_parent.values():
+        _, _, _, _, parent, parent_key, _ = items[0]
         keys = parent.select(parent_key.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-        refs = child.select(child_key.alias("_ck"), *( [F.col(distinct_on)] if distinct_on else []))
-        orphans = refs.filter(F.col("_ck").isNotNull()).join(keys, F.col("_ck") == keys["_pk"], "left_anti")
-        counted = (
-            orphans.agg(F.countDistinct(distinct_on).alias("orphans"))
-            if distinct_on
-            else orphans.agg(F.count(F.lit(1)).alias("orphans"))
-        )
-        parts.append(counted.select(F.lit(name).alias("check"), F.col("orphans").cast("long")))
+        refs = None
+        for name, child, child_key, _, _, _, distinct_on in items:
+            one = child.select(
+                F.lit(name).alias("check"), child_key.alias("_ck"),
+                (F.col(distinct_on) if distinct_on else F.lit(None)).cast("long").alias("_distinct"),
+            ).filter(F.col("_ck").isNotNull())
+            refs = one if refs is None else refs.unionByName(one)
+        orphans = refs.join(keys, refs["_ck"] == keys["_pk"], "left_anti")
+        if any(item[6] for item in items):
+            # Copies of one id count once: drop them before counting.
+            distinct = F.col("check").isin(distinct_checks)
+            orphans = orphans.filter(distinct).dropDuplicates(["check", "_distinct"]).unionByName(
+                orphans.filter(~distinct)
+            )
+        parts.append(orphans.groupBy("check").agg(F.count(F.lit(1)).cast("long").alias("orphans")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("orphans") > 0)
+    return out
 
 
 def reference_checks(t) -> list:
     """The reference checks of the order-to-invoice tables (``t`` is a ``Tables``)."""
+    by_id, by_number = F.col("id"), number_key("contract_no")
     return [
-        ("contract_lines.contract_id", t.contract_lines, F.col("contract_id"), t.contracts, F.col("id"), None),
-        ("invoice_lines.invoice_id", t.invoice_lines, F.col("invoice_id"), t.invoices, F.col("id"), None),
-        ("sample_lines.invoice_sample_id", t.sample_lines, F.col("invoice_sample_id"),
-         t.sample_invoices, F.col("id"), None),
-        ("contracts.customer_id", t.contracts, F.col("customer_id"), t.customers, F.col("id"), None),
-        ("invoices.customer_id", t.invoices, F.col("customer_id"), t.customers, F.col("id"), None),
-        ("sample_invoices.customer_id", t.sample_invoices, F.col("customer_id"), t.customers, F.col("id"), None),
-        ("contracts.rate_id", t.contracts, F.col("rate_id"), t.rates, F.col("id"), None),
-        ("invoices.rate_id", t.invoices, F.col("rate_id"), t.rates, F.col("id"), None),
-        ("sample_invoices.rate_id", t.sample_invoices, F.col("rate_id"), t.rates, F.col("id"), None),
-        ("batches.contract_no", t.batches, number_key("contract_no"), t.contracts,
-         number_key("contract_no"), None),
-        ("inspections.contract_no", t.inspections, number_key("contract_no"), t.contracts,
-         number_key("contract_no"), "id"),
+        ("contract_lines.contract_id", t.contract_lines, F.col("contract_id"), "contracts", t.contracts, by_id, None),
+        ("invoice_lines.invoice_id", t.invoice_lines, F.col("invoice_id"), "invoices", t.invoices, by_id, None),
+        ("sample_lines.invoice_sample_id", t.sample_lines, F.col("invoice_sample_id"), "sample_invoices",
+         t.sample_invoices, by_id, None),
+        ("contracts.customer_id", t.contracts, F.col("customer_id"), "customers", t.customers, by_id, None),
+        ("invoices.customer_id", t.invoices, F.col("customer_id"), "customers", t.customers, by_id, None),
+        ("sample_invoices.customer_id", t.sample_invoices, F.col("customer_id"), "customers", t.customers,
+         by_id, None),
+        ("contracts.rate_id", t.contracts, F.col("rate_id"), "rates", t.rates, by_id, None),
+        ("invoices.rate_id", t.invoices, F.col("rate_id"), "rates", t.rates, by_id, None),
+        ("sample_invoices.rate_id", t.sample_invoices, F.col("rate_id"), "rates", t.rates, by_id, None),
+        ("batches.contract_no", t.batches, number_key("contract_no"), "contract numbers", t.contracts,
+         by_number, None),
+        ("inspections.contract_no", t.inspections, number_key("contract_no"), "contract numbers", t.contracts,
+         by_number, "id"),
     ]
 
 
