@@ -129,8 +129,10 @@ SELECT (SELECT count(*) FROM contracts WHERE lower(trim(status, __WS__)) = 'draf
 """)
 
 
-def _feed(t: Tables) -> DataFrame:
-    contracts = cops.with_customer(_contracts_with_totals(t), t.customers)
+def _feed(t: Tables, with_totals: DataFrame | None = None) -> DataFrame:
+    if with_totals is None:
+        with_totals = _contracts_with_totals(t)
+    contracts = cops.with_customer(with_totals, t.customers)
     invoices = cops.with_customer(
         t.invoices.select("id", "invoice_no", "customer_id", "total", "currency", "status", "created_at"),
         t.customers,
@@ -185,7 +187,7 @@ def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
         "latest_rate": rops.latest_rate(t.rates),
         "rate_trend": rops.rate_trend(t.rates),
         "shipping_watchlist": cops.shipping_watchlist(progress, as_of),
-        "recent_activity": ops.recent_activity(_feed(t)),
+        "recent_activity": ops.recent_activity(_feed(t, with_totals)),
     }
 
 

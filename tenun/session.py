@@ -18,11 +18,15 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "tenun"
 
 
-def build_session(master: str = "local[*]", app: str = "tenun", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "tenun", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UI off, UTC)."""
+    """A session with the settings the jobs are tuned for (AQE on, UI off, UTC).
+
+    ``master=None`` leaves the master to the launcher (``spark-submit`` on a cluster).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
