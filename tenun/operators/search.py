@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenun.functions.text import WHITESPACE, any_contains, contains_text, is_value, norm, trimmed
+from tenun.operators.contracts import with_customer
 from tenun.operators.ordinals import with_ordinal
 
 # Above this many rows before the page, a page is cut from a distributed
@@ -55,17 +56,25 @@ def search_spare_parts(parts: DataFrame, q: str, group: str | None = None) -> Da
     return found
 
 
-def contract_candidates(contracts: DataFrame, picked: Sequence[int], q: str, n: int = 20) -> DataFrame:
-    """Autocomplete: up to ``n`` unpicked contracts matching the trimmed text, newest id first."""
+def contract_candidates(contracts: DataFrame, picked: Sequence[int], q: str, n: int = 20,
+                        customers: DataFrame | None = None) -> DataFrame:
+    """Autocomplete: up to ``n`` unpicked contracts matching the trimmed text, newest id first.
+
+    With ``customers``, a contract also matches on its customer's name; the
+    names are joined onto the ``n`` candidates only, after the top-k.
+    """
     text = q.strip(WHITESPACE)
+    if customers is None:
+        found = contracts.filter(any_contains(["contract_no", "order_no", "customer_name"], text))
+    else:
+        found = search_by_text_or_customer(contracts, customers, ["contract_no", "order_no"], text)
     if not text:
-        return contracts.limit(0).select(
-            "id", "contract_no", "order_no", "customer_name", F.lit(0).alias("rank")
-        )
-    found = contracts.filter(any_contains(["contract_no", "order_no", "customer_name"], text))
+        found = found.limit(0)
     if picked:
         found = found.filter(~F.col("id").isin(sorted({int(i) for i in picked})))
     top = found.orderBy(F.col("id").desc()).limit(n)
+    if customers is not None:
+        top = with_customer(top, customers)
     rank = F.row_number().over(Window.orderBy(F.col("id").desc()))
     return top.select("id", "contract_no", "order_no", "customer_name", rank.cast("int").alias("rank"))
 
@@ -121,3 +130,24 @@ def with_spare_group(parts: DataFrame, groups: DataFrame | None = None) -> DataF
     joined = parts.drop("grup").join(g, norm(parts["kode_grup"]) == g["_group_key"], "left")
     cols = [c if c != "grup" else "_group_name" for c in parts.columns]
     return joined.select(*[F.col(c).alias("grup") if c == "_group_name" else F.col(c) for c in cols])
+
+
+def matching_customer_ids(customers: DataFrame, q: str) -> DataFrame:
+    """Ids of customers whose trimmed name contains ``q`` (ignoring case)."""
+    return customers.filter(F.coalesce(contains_text(trimmed("name"), q), F.lit(False))).select(
+        F.col("id").alias("_matched_customer")
+    )
+
+
+def search_by_text_or_customer(docs: DataFrame, customers: DataFrame, columns: Sequence[str], q: str,
+                               key: str = "customer_id") -> DataFrame:
+    """Documents whose ``columns`` or customer name contain ``q``, before any name is joined.
+
+    The customer side is reduced to the ids whose name matches, so the join
+    that decides the match touches only those customers; names are joined
+    afterwards, onto the matching documents alone.
+    """
+    matched = matching_customer_ids(customers, q)
+    flagged = docs.join(matched, docs[key] == matched["_matched_customer"], "left")
+    test = any_contains(list(columns), q) | matched["_matched_customer"].isNotNull()
+    return flagged.filter(test).drop("_matched_customer")

@@ -50,10 +50,9 @@ def search_contracts(spark: SparkSession, folder: str, q: str = "sc-00000",
                      status: str | None = "confirmed") -> DataFrame:
     """Contracts by number or customer name, optionally with one status."""
     t = Tables(spark, folder)
-    named = with_customer(t.contracts.select("id", "contract_no", "customer_id", "status"), t.customers)
-    return ops.search_documents(named, ["contract_no", "customer_name"], q, status).select(
-        "id", "contract_no", "customer_name", "status"
-    )
+    heads = ops.with_status(t.contracts.select("id", "contract_no", "customer_id", "status"), status)
+    found = ops.search_by_text_or_customer(heads, t.customers, ["contract_no"], q)
+    return with_customer(found, t.customers).select("id", "contract_no", "customer_name", "status")
 
 
 SEARCH_CONTRACTS_SQL = reference_sql("""
@@ -68,10 +67,9 @@ def search_invoices(spark: SparkSession, folder: str, q: str = "inv-00000001",
                     status: str | None = "paid") -> DataFrame:
     """Invoices by number or customer name, optionally with one status."""
     t = Tables(spark, folder)
-    named = with_customer(t.invoices.select("id", "invoice_no", "customer_id", "status"), t.customers)
-    return ops.search_documents(named, ["invoice_no", "customer_name"], q, status).select(
-        "id", "invoice_no", "customer_name", "status"
-    )
+    heads = ops.with_status(t.invoices.select("id", "invoice_no", "customer_id", "status"), status)
+    found = ops.search_by_text_or_customer(heads, t.customers, ["invoice_no"], q)
+    return with_customer(found, t.customers).select("id", "invoice_no", "customer_name", "status")
 
 
 SEARCH_INVOICES_SQL = reference_sql("""
@@ -86,12 +84,9 @@ WHERE (contains(lower(i.invoice_no), 'inv-00000001')
 def search_samples(spark: SparkSession, folder: str, q: str = "smp/1") -> DataFrame:
     """Sample invoices by number, customer name or reference number."""
     t = Tables(spark, folder)
-    named = with_customer(
-        t.sample_invoices.select("id", "invoice_sample_no", "customer_id", "reff_no"), t.customers
-    )
-    return ops.search_documents(named, ["invoice_sample_no", "customer_name", "reff_no"], q).select(
-        "id", "invoice_sample_no", "customer_name", "reff_no"
-    )
+    heads = t.sample_invoices.select("id", "invoice_sample_no", "customer_id", "reff_no")
+    found = ops.search_by_text_or_customer(heads, t.customers, ["invoice_sample_no", "reff_no"], q)
+    return with_customer(found, t.customers).select("id", "invoice_sample_no", "customer_name", "reff_no")
 
 
 SEARCH_SAMPLES_SQL = reference_sql("""
@@ -133,10 +128,9 @@ def contract_candidates(spark: SparkSession, folder: str, picked: Sequence[int]
                         q: str = " SC-0000001", n: int = 20) -> DataFrame:
     """Autocomplete for an invoice: unpicked contracts matching the typed text."""
     t = Tables(spark, folder)
-    named = with_customer(
-        t.contracts.select("id", "contract_no", "order_no", "customer_id"), t.customers
+    return ops.contract_candidates(
+        t.contracts.select("id", "contract_no", "order_no", "customer_id"), picked, q, n, t.customers
     )
-    return ops.contract_candidates(named, picked, q, n)
 
 
 CONTRACT_CANDIDATES_SQL = reference_sql("""
@@ -154,8 +148,9 @@ ORDER BY id DESC LIMIT 20
 def register_page(spark: SparkSession, folder: str, page: int = 1, size: int = 10) -> DataFrame:
     """One page of the contract register, newest id first, with the page bookkeeping."""
     t = Tables(spark, folder)
-    named = with_customer(t.contracts.select("id", "contract_no", "customer_id", "status"), t.customers)
-    paged = ops.page(named, [F.col("id").desc()], page, size)
+    heads = t.contracts.select("id", "contract_no", "customer_id", "status")
+    # Cut the page first; names are joined onto its rows only.
+    paged = with_customer(ops.page(heads, [F.col("id").desc()], page, size), t.customers)
     return paged.select(
         "row_no", "id", "contract_no", "customer_name", "status", "total_rows", "pages", "page"
     )
