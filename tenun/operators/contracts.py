@@ -215,13 +215,20 @@ def ship_urgency(df: DataFrame, as_of: dt.date) -> DataFrame:
     return df.withColumn("days_left", days.cast("int")).withColumn("band", band)
 
 
-def shipping_watchlist(summary: DataFrame, as_of: dt.date, horizon: int = 14, n: int = 8) -> DataFrame:
-    """The ``n`` open, not fully invoiced contracts shipping soonest (overdue included)."""
+def shipping_watchlist(summary: DataFrame, as_of: dt.date, horizon: int = 14, n: int = 8,
+                       customers: DataFrame | None = None) -> DataFrame:
+    """The ``n`` open, not fully invoiced contracts shipping soonest (overdue included).
+
+    With ``customers``, names are joined onto the ``n`` chosen rows only;
+    otherwise ``summary`` must carry ``customer_name``.
+    """
     open_ = ~(is_value("status", "done") | is_value("status", "cancelled"))
     candidates = ship_urgency(
         summary.filter(F.col("date_ship").isNotNull() & open_ & (F.col("pct") < 100)), as_of
     ).filter(F.col("days_left") <= horizon)
     top = candidates.orderBy("days_left", "id").limit(n)
+    if customers is not None:
+        top = with_customer(top, customers)
     rank = F.row_number().over(Window.orderBy("days_left", "id"))
     return top.select(
         rank.cast("int").alias("rank"), "id", "contract_no", "customer_name", "date_ship",

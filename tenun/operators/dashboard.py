@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from tenun.functions.numbers import ratio_percent, wall_clock
 from tenun.functions.text import is_idr, is_value
+from tenun.operators.contracts import with_contract_totals, with_customer
 from tenun.operators.invoices import outstanding_invoices
 
 TOTAL = DecimalType(38, 8)
@@ -47,9 +48,15 @@ def currency_kpi(df: DataFrame, count_name: str, amount: str = "total") -> DataF
     )
 
 
-def contract_month_kpi(contracts_with_totals: DataFrame, as_of: dt.date) -> DataFrame:
-    """Contracts created in ``as_of``'s month, every status counted, with totals per currency."""
-    return currency_kpi(contracts_with_totals.filter(_in_month("created_at", as_of)), "contracts")
+def contract_month_kpi(contracts: DataFrame, lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Contracts created in ``as_of``'s month, every status counted, with totals per currency.
+
+    The month's contracts are chosen first and only their lines are summed.
+    """
+    month = contracts.filter(_in_month("created_at", as_of)).select("id", "currency")
+    ids = month.select(F.col("id").alias("_mid"))
+    month_lines = lines.join(ids, lines["contract_id"] == ids["_mid"], "left_semi")
+    return currency_kpi(with_contract_totals(month, month_lines), "contracts")
 
 
 def invoice_month_kpi(invoices: DataFrame, as_of: dt.date) -> DataFrame:
@@ -146,3 +153,33 @@ def recent_activity(feed: DataFrame, n: int = 7) -> DataFrame:
     top = feed.filter(F.col("date").isNotNull()).orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), *feed.columns)
+
+
+def recent_activity_of(contracts: DataFrame, invoices: DataFrame, lines: DataFrame,
+                       customers: DataFrame, n: int = 7) -> DataFrame:
+    """The ``n`` newest contracts and invoices, with the feed's columns, computed late.
+
+    The newest ``n`` are chosen from a narrow ``(type, id, date)`` feed first;
+    contract totals and customer names are then computed for those rows alone
+    (the lines are semi-joined to at most ``n`` contract ids, a set bounded by
+    ``n`` and broadcast), instead of for every document.
+    """
+    order = [F.col("date").desc(), F.col("type").asc(), F.col("id").asc()]
+    narrow = contracts.select(F.lit("contract").alias("type"), "id", F.col("created_at").alias("date")).unionByName(
+        invoices.select(F.lit("invoice").alias("type"), "id", F.col("created_at").alias("date"))
+    )
+    top = narrow.filter(F.col("date").isNotNull()).orderBy(*order).limit(n)
+    top_contracts = F.broadcast(top.filter(F.col("type") == "contract").select(F.col("id").alias("_tid")))
+    top_invoices = F.broadcast(top.filter(F.col("type") == "invoice").select(F.col("id").alias("_tid")))
+    chosen_contracts = contracts.join(top_contracts, contracts["id"] == top_contracts["_tid"], "left_semi")
+    chosen_lines = lines.join(top_contracts, lines["contract_id"] == top_contracts["_tid"], "left_semi")
+    chosen_invoices = invoices.join(top_invoices, invoices["id"] == top_invoices["_tid"], "left_semi")
+    c = with_customer(with_contract_totals(
+        chosen_contracts.select("id", "contract_no", "customer_id", "currency", "status", "created_at"),
+        chosen_lines,
+    ), customers)
+    i = with_customer(
+        chosen_invoices.select("id", "invoice_no", "customer_id", "total", "currency", "status", "created_at"),
+        customers,
+    )
+    return recent_activity(activity_feed(c, i), n)

@@ -175,9 +175,8 @@ def shipping_watchlist(spark: SparkSession, folder: str, as_of: dt.date = DEFAUL
     head = t.contracts.select(
         "id", "contract_no", "customer_id", "currency", "status", "date_ship"
     )
-    named = ops.with_customer(head, t.customers)
-    progress = ops.contract_progress(named, t.contract_lines, t.invoice_lines, t.invoices)
-    return ops.shipping_watchlist(progress, as_of, horizon, n)
+    progress = ops.contract_progress(head, t.contract_lines, t.invoice_lines, t.invoices)
+    return ops.shipping_watchlist(progress, as_of, horizon, n, t.customers)
 
 
 SHIPPING_WATCHLIST_SQL = reference_sql("WITH " + _REGISTER_CTES + """,

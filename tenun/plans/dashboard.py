@@ -24,7 +24,7 @@ def _contracts_with_totals(t: Tables) -> DataFrame:
 def contract_month_kpi(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Contracts created in ``as_of``'s month with their totals per currency."""
     t = Tables(spark, folder)
-    return ops.contract_month_kpi(_contracts_with_totals(t), as_of)
+    return ops.contract_month_kpi(t.contracts, t.contract_lines, as_of)
 
 
 CONTRACT_MONTH_KPI_SQL = reference_sql("WITH " + _REGISTER_CTES + """
@@ -160,7 +160,8 @@ ACTIVITY_FEED_SQL = reference_sql("WITH " + _REGISTER_CTES + _FEED_CTE + "SELECT
 
 def recent_activity(spark: SparkSession, folder: str, n: int = 7) -> DataFrame:
     """The ``n`` newest contracts and invoices, contracts first on a tie."""
-    return ops.recent_activity(_feed(Tables(spark, folder)), n)
+    t = Tables(spark, folder)
+    return ops.recent_activity_of(t.contracts, t.invoices, t.contract_lines, t.customers, n)
 
 
 RECENT_ACTIVITY_SQL = reference_sql("WITH " + _REGISTER_CTES + _FEED_CTE + """
@@ -170,15 +171,16 @@ WHERE date IS NOT NULL ORDER BY date DESC, type, id LIMIT 7
 
 
 def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
-    """Every dashboard panel from one snapshot of the tables, by panel name."""
-    with_totals = _contracts_with_totals(t)
-    named = cops.with_customer(
-        t.contracts.select("id", "contract_no", "customer_id", "currency", "status", "date_ship"),
-        t.customers,
-    )
-    progress = cops.contract_progress(named, t.contract_lines, t.invoice_lines, t.invoices)
+    """Every dashboard panel from one snapshot of the tables, by panel name.
+
+    The contract progress (totals and invoiced metres per contract) is built
+    once and feeds both the overview and the watchlist; names, month totals
+    and the activity rows are computed late, for the rows each panel keeps.
+    """
+    head = t.contracts.select("id", "contract_no", "customer_id", "currency", "status", "date_ship")
+    progress = cops.contract_progress(head, t.contract_lines, t.invoice_lines, t.invoices)
     return {
-        "contract_month_kpi": ops.contract_month_kpi(with_totals, as_of),
+        "contract_month_kpi": ops.contract_month_kpi(t.contracts, t.contract_lines, as_of),
         "invoice_month_kpi": ops.invoice_month_kpi(t.invoices, as_of),
         "outstanding_kpi": ops.outstanding_kpi(t.invoices),
         "overview_counts": ops.overview_counts(t.customers, t.products, cops.under_invoiced(progress)),
@@ -186,8 +188,8 @@ def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
         "follow_up_counts": ops.follow_up_counts(t.contracts, t.invoices, t.customers, t.products, as_of),
         "latest_rate": rops.latest_rate(t.rates),
         "rate_trend": rops.rate_trend(t.rates),
-        "shipping_watchlist": cops.shipping_watchlist(progress, as_of),
-        "recent_activity": ops.recent_activity(_feed(t, with_totals)),
+        "shipping_watchlist": cops.shipping_watchlist(progress, as_of, customers=t.customers),
+        "recent_activity": ops.recent_activity_of(t.contracts, t.invoices, t.contract_lines, t.customers),
     }
 
 
