@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tenun.operators import contracts, search
 from tenun.operators.ordinals import with_ordinal
+from tenun.operators.production import inspection_totals
+from tenun.operators.rates import daily_rates
 from tenun.plans import documents
 from tenun.plans.output import publish_once
 from tenun.session import work_dir
@@ -107,9 +109,26 @@ def test_stream_totals_count_far_apart_copies_once(spark, odd_dir):
         stream_jobs.inspection_totals(spark, f"{source}/*", f"{root}/table", f"{root}/checkpoint")
     )
     got = read_latest(spark, f"{root}/table")
-    from tenun.operators.production import inspection_totals
-
     expected = inspection_totals(pieces).filter("level = 'contract'").select(
         "contract_no", "pieces", "total_panjang"
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_daily_rates_stream_takes_late_quotes_across_a_restart(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="tenun-src-")
+    quotes = Tables(spark, small_dir).rates
+    newest_first = quotes.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
+    # The newer half arrives first; the older, back-dated half only after a restart.
+    cut = newest_first.limit(quotes.count() // 2)
+    cut.write.parquet(f"{source}/a")
+    quotes.join(cut, "id", "left_anti").write.parquet(f"{source}/b_later")
+    root = work_dir(spark, "test-streams", tempfile.mkdtemp(prefix="s").split("/")[-1])
+    target, checkpoint = f"{root}/table", f"{root}/checkpoint"
+    stream_jobs.run_to_end(stream_jobs.daily_rates(spark, f"{source}/a", target, checkpoint))
+    first = read_latest(spark, target).count()
+    stream_jobs.run_to_end(stream_jobs.daily_rates(spark, f"{source}/*", target, checkpoint))
+    got = read_latest(spark, target)
+    expected = daily_rates(quotes)
+    assert first < expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
