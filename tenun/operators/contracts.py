@@ -150,15 +150,19 @@ def invoice_progress(contracts: DataFrame, lines: DataFrame, invoice_lines: Data
     )
 
 
-def contract_invoices(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Per contract listed on an invoice: ascending invoice ids and packed ``id::no`` text."""
+def invoice_lists(invoices: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per contract id listed on an invoice: ascending invoice ids and packed ``id::no`` text.
+
+    ``known`` (contract ids) drops ids of missing contracts; a caller that
+    left-joins the result onto the contracts can leave it out.
+    """
     pairs = invoices.select(
         F.col("id").alias("invoice_id"),
         F.coalesce(trimmed("invoice_no"), F.lit("")).alias("invoice_no"),
         F.explode(F.array_distinct("contracts")).alias("contract_id"),
-    )
-    known = contracts.select(F.col("id").alias("contract_id"))
-    pairs = pairs.join(known, "contract_id", "left_semi")
+    ).filter(F.col("contract_id").isNotNull())
+    if known is not None:
+        pairs = pairs.join(known.select(F.col("id").alias("contract_id")), "contract_id", "left_semi")
     grouped = pairs.groupBy("contract_id").agg(
         F.sort_array(F.collect_list(F.struct("invoice_id", "invoice_no"))).alias("_inv")
     )
@@ -175,6 +179,11 @@ def contract_invoices(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def contract_invoices(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per existing contract listed on an invoice: ascending invoice ids and packed ``id::no`` text."""
+    return invoice_lists(invoices, contracts)
+
+
 def contract_summary(contracts: DataFrame, customers: DataFrame, lines: DataFrame,
                      invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """The contract register: header, customer, totals, invoiced metres, invoices, progress."""
@@ -183,9 +192,7 @@ def contract_summary(contracts: DataFrame, customers: DataFrame, lines: DataFram
     )
     named = with_customer(head, customers)
     progress = contract_progress(named, lines, invoice_lines, invoices)
-    refs = contract_invoices(contracts, invoices).select(
-        F.col("contract_id").alias("_ref_id"), "invoice_numbers"
-    )
+    refs = invoice_lists(invoices).select(F.col("contract_id").alias("_ref_id"), "invoice_numbers")
     joined = progress.join(refs, progress["id"] == refs["_ref_id"], "left")
     return joined.select(
         "id", "contract_no", "customer_id", "customer_name", "currency", "status",

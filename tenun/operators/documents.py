@@ -39,9 +39,10 @@ def invoice_documents(invoices: DataFrame, invoice_lines: DataFrame, customers:
         F.sum("amount").alias("_subtotal"),
         F.min(F.when(F.col("item_kurs") > 0, F.struct("id", "item_kurs"))).alias("_rate"),
     ).withColumnRenamed("invoice_id", "_lid")
-    refs = iops.invoice_references(invoices, contracts).withColumnRenamed("invoice_id", "_rid")
-    head = cops.with_customer(invoices, customers, address=True)
-    joined = head.join(per, head["id"] == per["_lid"], "left").join(refs, head["id"] == refs["_rid"], "left")
+    head = iops.with_references(
+        cops.with_customer(invoices, customers, address=True), iops.reference_lists(invoices, contracts)
+    )
+    joined = head.join(per, head["id"] == per["_lid"], "left")
     subtotal = F.coalesce(F.col("_subtotal"), F.lit(0)).cast(iops.SUBTOTAL)
     _, vat, total = iops.vat_columns(subtotal, F.col("ppn_percent"))
     lines = F.coalesce(F.col("_lines"), F.array())

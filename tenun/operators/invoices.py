@@ -36,23 +36,27 @@ def link_invoice_contracts(invoices: DataFrame, contracts: DataFrame) -> DataFra
     return kept.select("invoice_id", "contract_id", position.cast("int").alias("position"))
 
 
-def invoice_references(invoices: DataFrame, contracts: DataFrame,
-                       links: DataFrame | None = None) -> DataFrame:
-    """Per invoice: linked contract count, contract numbers and non-blank order numbers."""
-    if links is None:
-        links = link_invoice_contracts(invoices, contracts)
-    heads = contracts.select(F.col("id").alias("_cid"), "contract_no", "order_no")
-    detailed = links.join(heads, links["contract_id"] == heads["_cid"], "inner")
+def reference_lists(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per invoice with at least one known contract: count, contract and order numbers.
+
+    The picked ids are deduplicated in pick order and joined to the contracts
+    once; the inner join drops unknown ids and the array keeps the pick order,
+    so no renumbering window is needed.
+    """
+    picked = invoices.select(
+        F.col("id").alias("invoice_id"),
+        F.posexplode(F.array_distinct("contracts")).alias("_pick", "contract_id"),
+    )
+    heads = contracts.select(
+        F.col("id").alias("_cid"), "contract_no", trimmed("order_no").alias("order_no")
+    )
+    detailed = picked.join(heads, picked["contract_id"] == heads["_cid"], "inner")
     grouped = detailed.groupBy("invoice_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct("position", "contract_no", trimmed("order_no").alias("order_no")))
-        ).alias("_refs")
+        F.sort_array(F.collect_list(F.struct("_pick", "contract_no", "order_no"))).alias("_refs")
     )
-    ids = invoices.select(F.col("id").alias("_iid"))
-    joined = ids.join(grouped, ids["_iid"] == grouped["invoice_id"], "left")
-    refs = F.coalesce(F.col("_refs"), F.array())
-    return joined.select(
-        F.col("_iid").alias("invoice_id"),
+    refs = F.col("_refs")
+    return grouped.select(
+        "invoice_id",
         F.size(refs).cast("long").alias("contract_count"),
         F.array_join(F.transform(refs, lambda r: F.coalesce(r["contract_no"], F.lit(""))), ", ").alias(
             "contract_nos"
@@ -63,6 +67,24 @@ def invoice_references(invoices: DataFrame, contracts: DataFrame,
     )
 
 
+def with_references(df: DataFrame, lists: DataFrame, key: str = "id") -> DataFrame:
+    """Left-join reference lists onto invoices: 0 and empty text where there are none."""
+    renamed = lists.withColumnRenamed("invoice_id", "_ref_invoice")
+    joined = df.join(renamed, df[key] == renamed["_ref_invoice"], "left")
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.coalesce(F.col("contract_count"), F.lit(0)).cast("long").alias("contract_count"),
+        F.coalesce(F.col("contract_nos"), F.lit("")).alias("contract_nos"),
+        F.coalesce(F.col("order_nos"), F.lit("")).alias("order_nos"),
+    )
+
+
+def invoice_references(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per invoice: linked contract count, contract numbers and non-blank order numbers."""
+    ids = invoices.select(F.col("id").alias("invoice_id"))
+    return with_references(ids, reference_lists(invoices, contracts), "invoice_id")
+
+
 def vat_columns(subtotal, ppn_percent):
     """``(ppn, vat, total)`` exactly: VAT at the invoice's percent, 11 when missing.
 
