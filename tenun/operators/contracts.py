@@ -243,19 +243,56 @@ def shipping_watchlist(summary: DataFrame, as_of: dt.date, horizon: int = 14, n:
     )
 
 
+def line_value_columns(unit, qty_meter, qty_yard, price_usd, price_idr, stotal_usd, stotal_idr, currency):
+    """``(qty, price, amount)`` of a line in its unit and its contract's currency, to cents."""
+    idr = is_idr(currency)
+    qty = F.when(is_value(unit, "yard"), qty_yard).otherwise(qty_meter)
+    price = F.when(idr, price_idr).otherwise(price_usd)
+    amount = F.when(idr, stotal_idr).otherwise(stotal_usd)
+    return (
+        round_half_up(F.coalesce(qty, F.lit(0)), 2, DecimalType(12, 2)),
+        round_half_up(F.coalesce(price, F.lit(0)), 2, DecimalType(14, 2)),
+        round_half_up(F.coalesce(amount, F.lit(0)), 2, DecimalType(26, 2)),
+    )
+
+
+def dual_unit_columns(unit, qty_meter, qty_yard, price_idr, sell_rate, price_m, price_y):
+    """``(other_unit, other_qty, other_price, other_amount)`` of a rupiah line in the other unit.
+
+    The rate is the contract's sell rate (0 when missing); list prices come from
+    the product; nulls count as 0.
+    """
+    zero = F.lit(0)
+    rate = F.coalesce(sell_rate, zero)
+    price = F.coalesce(price_idr, zero)
+    pm = F.coalesce(price_m, zero)
+    py = F.coalesce(price_y, zero)
+    qy = F.coalesce(qty_yard, zero)
+    qm = F.coalesce(qty_meter, zero)
+    yard = dec(YARD_IN_METRES, 5, 4)
+    meter_line = is_value(unit, "meter")
+    q = F.when(is_value(unit, "yard"), qy).otherwise(qm)
+    yard_price = F.when(py > zero, round_half_up(py * rate, 2)).otherwise(round_half_up(price * yard, 2))
+    meter_price = F.when(pm > zero, round_half_up(pm * rate, 2)).otherwise(round_half_up(price / yard, 2))
+    other_price = F.when(meter_line, yard_price).otherwise(meter_price).cast(DecimalType(24, 2))
+    return (
+        F.when(meter_line, F.lit("Yard")).otherwise(F.lit("Meter")),
+        F.when(meter_line, round_half_up(qy, 2)).otherwise(round_half_up(q * yard, 2)).cast(DecimalType(14, 2)),
+        other_price,
+        F.when(meter_line, round_half_up(other_price * qy, 2)).cast(DecimalType(34, 2)),
+    )
+
+
 def contract_line_values(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per line: quantity in its unit, price and amount in the contract's currency, to cents."""
     heads = contracts.select(F.col("id").alias("_cid"), "currency")
     joined = lines.join(heads, lines["contract_id"] == heads["_cid"], "left")
-    idr = is_idr(heads["currency"])
-    qty = F.when(is_value(lines["unit"], "yard"), lines["qty_yard"]).otherwise(lines["qty_meter"])
-    price = F.when(idr, lines["price_idr"]).otherwise(lines["price_usd"])
-    amount = F.when(idr, lines["stotal_idr"]).otherwise(lines["stotal_usd"])
+    qty, price, amount = line_value_columns(
+        lines["unit"], lines["qty_meter"], lines["qty_yard"], lines["price_usd"], lines["price_idr"],
+        lines["stotal_usd"], lines["stotal_idr"], heads["currency"],
+    )
     return joined.select(
-        lines["id"], lines["contract_id"],
-        round_half_up(F.coalesce(qty, F.lit(0)), 2, DecimalType(12, 2)).alias("qty"),
-        round_half_up(F.coalesce(price, F.lit(0)), 2, DecimalType(14, 2)).alias("price"),
-        round_half_up(F.coalesce(amount, F.lit(0)), 2, DecimalType(26, 2)).alias("amount"),
+        lines["id"], lines["contract_id"], qty.alias("qty"), price.alias("price"), amount.alias("amount")
     )
 
 
@@ -270,30 +307,45 @@ def dual_unit_prices(lines: DataFrame, contracts: DataFrame, products: DataFrame
         .join(quotes, F.col("rate_id") == quotes["_rid"], "left")
         .join(prices, lines["product_id"] == prices["_pid"], "left")
     )
-    zero = F.lit(0)
-    rate = F.coalesce(F.col("sell_rate"), zero)
-    price = F.coalesce(lines["price_idr"], zero)
-    pm = F.coalesce(F.col("price_m"), zero)
-    py = F.coalesce(F.col("price_y"), zero)
-    qty_yard = F.coalesce(lines["qty_yard"], zero)
-    qty_meter = F.coalesce(lines["qty_meter"], zero)
-    yard = dec(YARD_IN_METRES, 5, 4)
-    meter_line = is_value(lines["unit"], "meter")
-    q = F.when(is_value(lines["unit"], "yard"), qty_yard).otherwise(qty_meter)
-    yard_price = F.when(py > zero, round_half_up(py * rate, 2)).otherwise(round_half_up(price * yard, 2))
-    meter_price = F.when(pm > zero, round_half_up(pm * rate, 2)).otherwise(round_half_up(price / yard, 2))
-    other_price = F.when(meter_line, yard_price).otherwise(meter_price).cast(DecimalType(24, 2))
+    other_unit, other_qty, other_price, other_amount = dual_unit_columns(
+        lines["unit"], lines["qty_meter"], lines["qty_yard"], lines["price_idr"], F.col("sell_rate"),
+        F.col("price_m"), F.col("price_y"),
+    )
+    return joined.select(
+        lines["id"], lines["contract_id"], other_unit.alias("other_unit"), other_qty.alias("other_qty"),
+        other_price.alias("other_price"), other_amount.alias("other_amount"),
+    )
+
+
+def contract_line_details(lines: DataFrame, contracts: DataFrame, products: DataFrame,
+                          rates: DataFrame) -> DataFrame:
+    """Every line with its product, its values in the contract's currency and, on rupiah
+    contracts, its restatement in the other unit: one join chain, no self-joins."""
+    heads = contracts.select(F.col("id").alias("_cid"), F.col("currency").alias("_currency"), "rate_id")
+    quotes = rates.select(F.col("id").alias("_rid"), "sell_rate")
+    prods = products.select(
+        F.col("id").alias("_pid"), "fabric_no", "fabric_name", "color", "price_m", "price_y"
+    )
+    joined = (
+        lines.join(heads, lines["contract_id"] == heads["_cid"], "left")
+        .join(quotes, F.col("rate_id") == quotes["_rid"], "left")
+        .join(prods, lines["product_id"] == prods["_pid"], "left")
+    )
+    qty, price, amount = line_value_columns(
+        lines["unit"], lines["qty_meter"], lines["qty_yard"], lines["price_usd"], lines["price_idr"],
+        lines["stotal_usd"], lines["stotal_idr"], F.col("_currency"),
+    )
+    dual = dual_unit_columns(
+        lines["unit"], lines["qty_meter"], lines["qty_yard"], lines["price_idr"], F.col("sell_rate"),
+        F.col("price_m"), F.col("price_y"),
+    )
+    rupiah = F.col("_cid").isNotNull() & is_idr(F.col("_currency"))
+    names = ["other_unit", "other_qty", "other_price", "other_amount"]
     return joined.select(
-        lines["id"], lines["contract_id"],
-        F.when(meter_line, F.lit("Yard")).otherwise(F.lit("Meter")).alias("other_unit"),
-        F.when(meter_line, round_half_up(qty_yard, 2))
-        .otherwise(round_half_up(q * yard, 2))
-        .cast(DecimalType(14, 2))
-        .alias("other_qty"),
-        other_price.alias("other_price"),
-        F.when(meter_line, round_half_up(other_price * qty_yard, 2))
-        .cast(DecimalType(34, 2))
-        .alias("other_amount"),
+        lines["id"], lines["contract_id"], trimmed("fabric_no").alias("fabric_no"),
+        trimmed("fabric_name").alias("fabric_name"), trimmed("color").alias("color"),
+        clean(lines["unit"]).alias("unit"), qty.alias("qty"), price.alias("price"), amount.alias("amount"),
+        *[F.when(rupiah, c).alias(n) for c, n in zip(dual, names)],
     )
 
 

@@ -136,23 +136,7 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
     repeats the header, the contract total and the remarks; a contract without
     lines has one page with no lines.
     """
-    values = cops.contract_line_values(lines, contracts)
-    dual = cops.dual_unit_prices(lines, contracts, products, rates).withColumnRenamed("id", "_did").drop(
-        "contract_id"
-    )
-    prods = products.select(F.col("id").alias("_pid"), "fabric_no", "fabric_name", "color")
-    raw = lines.select(F.col("id").alias("_rid"), "product_id", "unit")
-    detailed = (
-        values.join(raw, values["id"] == raw["_rid"], "inner")
-        .join(prods, F.col("product_id") == prods["_pid"], "left")
-        .join(dual, values["id"] == dual["_did"], "left")
-        .select(
-            "id", "contract_id", trimmed("fabric_no").alias("fabric_no"),
-            trimmed("fabric_name").alias("fabric_name"), trimmed("color").alias("color"),
-            clean("unit").alias("unit"), "qty", "price", "amount", "other_unit", "other_qty",
-            "other_price", "other_amount",
-        )
-    )
+    detailed = cops.contract_line_details(lines, contracts, products, rates)
     numbered = with_ordinal(detailed, ["id"], within=["contract_id"], name="line_no")
     paged = numbered.withColumn("page", (F.floor((F.col("line_no") - 1) / lines_per_page) + 1).cast("int"))
     per_page = paged.groupBy(F.col("contract_id").alias("_pcid"), "page").agg(
@@ -161,7 +145,7 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
             "qty", "price", "amount", "other_unit", "other_qty", "other_price", "other_amount",
         ))).alias("lines")
     )
-    per_contract = detailed.groupBy("contract_id").agg(
+    per_contract = numbered.groupBy("contract_id").agg(
         F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n")
     )
     quotes = rates.select(

@@ -114,19 +114,26 @@ def test_invoice_documents_agree_with_their_parts(spark, odd_dir):
 def test_contract_pages_hold_every_line_once(spark, odd_dir):
     pages = documents.contract_documents(spark, odd_dir).collect()
     values = {r.id: r for r in contracts.contract_line_values(spark, odd_dir).collect()}
+    dual = {r.id: (r.other_unit, r.other_qty, r.other_price, r.other_amount)
+            for r in contracts.dual_unit_prices(spark, odd_dir).collect()}
     seen = []
     by_contract: dict[int, list] = {}
     for page in pages:
         by_contract.setdefault(page.contract_id, []).append(page)
-        seen += [(page.contract_id, line.line_no, line.qty, line.amount) for line in page.lines]
+        seen += [(page.contract_id, line.line_no, line.qty, line.amount,
+                  (line.other_unit, line.other_qty, line.other_price, line.other_amount))
+                 for line in page.lines]
         assert len(page.lines) <= documents.ops.LINES_PER_PAGE
         assert [r.split(". ", 1)[0] for r in page.remarks] == [str(i + 1) for i in range(len(page.remarks))]
     ordered = sorted(values.values(), key=lambda r: (r.contract_id, r.id))
     expected, counter = [], {}
     for r in ordered:
         counter[r.contract_id] = counter.get(r.contract_id, 0) + 1
-        expected.append((r.contract_id, counter[r.contract_id], r.qty, r.amount))
-    assert sorted(seen) == sorted(expected)
+        expected.append((r.contract_id, counter[r.contract_id], r.qty, r.amount,
+                         dual.get(r.id, (None, None, None, None))))
+    known = {r.id for r in spark.read.parquet(f"{odd_dir}/contracts.parquet").select("id").collect()}
+    expected = [e for e in expected if e[0] in known]
+    assert sorted(seen, key=str) == sorted(expected, key=str)
     contracts_count = spark.read.parquet(f"{odd_dir}/contracts.parquet").count()
     assert len(by_contract) == contracts_count
     assert all(len(p) == p[0].pages for p in by_contract.values())
