@@ -183,3 +183,80 @@ def recent_activity_of(contracts: DataFrame, invoices: DataFrame, lines: DataFra
         customers,
     )
     return recent_activity(activity_feed(c, i), n)
+
+
+def side_by_side(parts: list[DataFrame]) -> DataFrame:
+    """The columns of several one-row frames as one row, with a union and one aggregate (no join)."""
+    fields = {}
+    for part in parts:
+        for f in part.schema.fields:
+            fields[f.name] = f.dataType
+    unioned = None
+    for part in parts:
+        padded = part.select(*[
+            F.col(n) if n in part.columns else F.lit(None).cast(t).alias(n) for n, t in fields.items()
+        ])
+        unioned = padded if unioned is None else unioned.unionByName(padded)
+    return unioned.agg(*[F.max(n).alias(n) for n in fields])
+
+
+# Panels read from the one-row figures table: panel -> (output column, figure column).
+FIGURE_PANELS = {
+    "invoice_month_kpi": [("invoices", "month_invoices"), ("usd_total", "month_usd"), ("idr_total", "month_idr")],
+    "outstanding_kpi": [("invoices", "open_invoices"), ("usd_total", "open_usd"), ("idr_total", "open_idr")],
+    "overview_counts": [("customers", "customers"), ("products", "products"), ("under_invoiced", "under_invoiced")],
+    "follow_up_counts": [("draft_contracts", "draft_contracts"), ("draft_invoices", "draft_invoices"),
+                         ("new_customers", "new_customers"), ("updated_products", "updated_products")],
+}
+
+
+def dashboard_figures(contracts: DataFrame, invoices: DataFrame, customers: DataFrame,
+                      products: DataFrame, under: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """One row holding every count and sum the dashboard's figure panels show.
+
+    Each table is read by a single aggregate (the invoice month KPI, the
+    outstanding KPI and the draft count come from one pass over the invoices);
+    the one-row results are put side by side without a join.
+    """
+    zero = F.lit(0)
+    month = _in_month("created_at", as_of)
+    settled = is_value("status", "paid") | is_value("status", "cancelled")
+    idr = is_idr("currency")
+    since = wall_clock(as_of - dt.timedelta(days=days))
+
+    def money(test):
+        return F.coalesce(F.sum(F.when(test, F.col("total"))), zero).cast(TOTAL)
+
+    inv = invoices.agg(
+        F.count_if(month).alias("month_invoices"),
+        money(month & ~idr).alias("month_usd"), money(month & idr).alias("month_idr"),
+        F.count_if(~settled).alias("open_invoices"),
+        money(~settled & ~idr).alias("open_usd"), money(~settled & idr).alias("open_idr"),
+        F.count_if(is_value("status", "draft")).alias("draft_invoices"),
+    )
+    con = contracts.agg(F.count_if(is_value("status", "draft")).alias("draft_contracts"))
+    cus = customers.agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("created_at") >= since).alias("new_customers")
+    )
+    prd = products.agg(
+        F.count(F.lit(1)).alias("products"), F.count_if(F.col("updated_at") >= since).alias("updated_products")
+    )
+    und = under.agg(F.count(F.lit(1)).alias("under_invoiced"))
+    return side_by_side([inv, con, cus, prd, und])
+
+
+def figure_panel(figures: DataFrame, panel: str) -> DataFrame:
+    """One figure panel as its own one-row frame."""
+    return figures.select(*[F.col(src).alias(out) for out, src in FIGURE_PANELS[panel]])
+
+
+def figure_panel_rows(figures: DataFrame) -> DataFrame:
+    """``(panel, row)`` JSON rows of every figure panel, from a single read of the figures."""
+    rows = [
+        F.struct(
+            F.lit(panel).alias("panel"),
+            F.to_json(F.struct(*[F.col(src).alias(out) for out, src in columns])).alias("row"),
+        )
+        for panel, columns in FIGURE_PANELS.items()
+    ]
+    return figures.select(F.explode(F.array(*rows)).alias("_p")).select("_p.panel", "_p.row")

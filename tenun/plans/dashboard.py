@@ -170,8 +170,8 @@ WHERE date IS NOT NULL ORDER BY date DESC, type, id LIMIT 7
 """)
 
 
-def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
-    """Every dashboard panel from one snapshot of the tables, by panel name.
+def _panel_parts(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The one-row figures table and the other panels, from one snapshot of the tables.
 
     The contract progress (totals and invoiced metres per contract) is built
     once and feeds both the overview and the watchlist; names, month totals
@@ -179,36 +179,37 @@ def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
     """
     head = t.contracts.select("id", "contract_no", "customer_id", "currency", "status", "date_ship")
     progress = cops.contract_progress(head, t.contract_lines, t.invoice_lines, t.invoices)
-    return {
+    figures = ops.dashboard_figures(
+        t.contracts, t.invoices, t.customers, t.products, cops.under_invoiced(progress), as_of
+    )
+    others = {
         "contract_month_kpi": ops.contract_month_kpi(t.contracts, t.contract_lines, as_of),
-        "invoice_month_kpi": ops.invoice_month_kpi(t.invoices, as_of),
-        "outstanding_kpi": ops.outstanding_kpi(t.invoices),
-        "overview_counts": ops.overview_counts(t.customers, t.products, cops.under_invoiced(progress)),
         "contract_trend": ops.contract_trend(t.contracts, as_of),
-        "follow_up_counts": ops.follow_up_counts(t.contracts, t.invoices, t.customers, t.products, as_of),
         "latest_rate": rops.latest_rate(t.rates),
         "rate_trend": rops.rate_trend(t.rates),
         "shipping_watchlist": cops.shipping_watchlist(progress, as_of, customers=t.customers),
         "recent_activity": ops.recent_activity_of(t.contracts, t.invoices, t.contract_lines, t.customers),
     }
+    return figures, others
+
+
+def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
+    """Every dashboard panel from one snapshot of the tables, by panel name."""
+    figures, others = _panel_parts(t, as_of)
+    panels = {name: ops.figure_panel(figures, name) for name in ops.FIGURE_PANELS}
+    panels.update(others)
+    return panels
 
 
 def dashboard(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """All dashboard panels in one result: ``(panel, item, row)`` with each row as JSON.
+    """All dashboard panels in one result: ``(panel, row)`` with each row as JSON.
 
     Every panel is bounded (one row, six months, eight quotes or a top-k), so
-    the union stays small; it runs as one query in which the shared contract
-    aggregates are computed once and their exchanges reused.
+    the union stays small. The figure panels are exploded from one read of the
+    figures row, so each table feeding them is scanned once.
     """
-    panels = dashboard_panels(Tables(spark, folder), as_of)
-    out = None
-    for name, frame in panels.items():
-        cols = frame.columns
-        order_col = cols[0]
-        rows = frame.select(
-            F.lit(name).alias("panel"),
-            F.to_json(F.struct(*cols)).alias("row"),
-            F.col(order_col).cast("string").alias("_order"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out.select("panel", "row")
+    figures, others = _panel_parts(Tables(spark, folder), as_of)
+    out = ops.figure_panel_rows(figures)
+    for name, frame in others.items():
+        out = out.unionByName(frame.select(F.lit(name).alias("panel"), F.to_json(F.struct(*frame.columns)).alias("row")))
+    return out
