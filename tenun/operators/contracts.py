@@ -21,13 +21,6 @@ TOTAL = DecimalType(38, 8)
 YARD_IN_METRES = "0.9144"
 
 
-def customer_names(customers: DataFrame) -> DataFrame:
-    """``(customer_key, customer_name)``: the trimmed name of every customer id."""
-    return customers.select(
-        F.col("id").alias("_customer_key"), trimmed("name").alias("customer_name")
-    )
-
-
 def with_customer(df: DataFrame, customers: DataFrame, key: str = "customer_id",
                   address: bool = False) -> DataFrame:
     """Left-join the trimmed customer name (and address) onto ``df`` by ``key``."""

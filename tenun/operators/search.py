@@ -42,11 +42,6 @@ def with_status(df: DataFrame, status: str | None) -> DataFrame:
     return df if status is None else df.filter(is_value("status", status))
 
 
-def search_documents(df: DataFrame, columns: Sequence[str], q: str, status: str | None = None) -> DataFrame:
-    """Search contracts, invoices or samples (already carrying ``customer_name``)."""
-    return with_status(search(df, columns, q), status)
-
-
 def search_spare_parts(parts: DataFrame, q: str, group: str | None = None) -> DataFrame:
     """Item code or name containing the trimmed query, optionally within one group code."""
     text = q.strip(WHITESPACE)

@@ -12,6 +12,7 @@ from tenun.functions.formats import date_text, money_text
 from tenun.functions.text import is_value
 from tenun.functions.words import with_spelled_amount
 from tenun.operators import invoices as ops
+from tenun.operators.search import by_id, lines_of
 from tenun.plans.output import fresh_path, write_new
 from tenun.plans.sqltext import reference_sql
 from tenun.sources.tables import Tables
@@ -174,9 +175,10 @@ WHERE coalesce(lower(trim(status, __WS__)), '') NOT IN ('paid', 'cancelled')
 def lines_of_documents(spark: SparkSession, folder: str, status: str = "paid") -> DataFrame:
     """All lines of the invoices with the given status (by default the paid ones)."""
     t = Tables(spark, folder)
-    parents = t.invoices.filter(is_value("status", status)).select(F.col("id").alias("_parent"))
-    lines = t.invoice_lines.join(parents, t.invoice_lines["invoice_id"] == parents["_parent"], "left_semi")
-    return lines.select("id", "invoice_id", "contract_id", "qty_meter", "stotal_usd")
+    parents = t.invoices.filter(is_value("status", status))
+    return lines_of(t.invoice_lines, parents, "invoice_id").select(
+        "id", "invoice_id", "contract_id", "qty_meter", "stotal_usd"
+    )
 
 
 LINES_OF_DOCUMENTS_SQL = reference_sql("""
@@ -189,10 +191,7 @@ def lookup_by_id(spark: SparkSession, folder: str,
                  ids: Sequence[int] = (1, 2, 3, 0, 1, 2000000000001)) -> DataFrame:
     """Contracts fetched by a list of ids; unknown ids give nothing, repeats give one row."""
     t = Tables(spark, folder)
-    wanted = sorted({int(i) for i in ids})
-    return t.contracts.filter(F.col("id").isin(wanted)).select(
-        "id", "contract_no", "customer_id", "status", "created_at"
-    )
+    return by_id(t.contracts, ids).select("id", "contract_no", "customer_id", "status", "created_at")
 
 
 LOOKUP_BY_ID_SQL = """
