@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenun.operators import changes as cops
@@ -204,15 +204,17 @@ FROM todo, last
 def ingest_exports(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Load every export with its declared schema, clean its text and write a typed table.
 
-    Returns ``(table_name, rows_read, rows_written)``; no row is dropped or merged.
+    Returns ``(table_name, rows_read, rows_written)``; no row is dropped or
+    merged. Rows read are counted by an observation on the same pass that
+    writes the table; rows written are counted from the written files.
     """
     t = Tables(spark, folder, fmt)
     root = fresh_path(spark, "typed")
     report = []
     for name in TABLES:
-        raw = getattr(t, name)
-        typed = ops.clean_text_columns(raw)
+        seen = Observation(f"read_{name}")
+        raw = getattr(t, name).observe(seen, F.count(F.lit(1)).alias("rows"))
         target = f"{root}/{name}"
-        typed.write.mode("errorifexists").parquet(target)
-        report.append((name, raw.count(), spark.read.parquet(target).count()))
+        ops.clean_text_columns(raw).write.mode("errorifexists").parquet(target)
+        report.append((name, int(seen.get["rows"]), spark.read.parquet(target).count()))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint")
