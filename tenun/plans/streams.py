@@ -32,7 +32,7 @@ def stream_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The day's latest quote per day, kept current from a stream of quotes."""
     source, target, checkpoint = _paths(spark, folder, "rates")
     jobs.run_to_end(jobs.daily_rates(spark, source, target, checkpoint))
-    return read_latest(spark, target).select("day", "id", "sell_rate", "buy_rate", "created_at")
+    return read_latest(spark, target, ["day"]).select("day", "id", "sell_rate", "buy_rate", "created_at")
 
 
 STREAM_DAILY_RATES_SQL = """
@@ -48,7 +48,7 @@ def stream_inspection_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running piece count and length per contract number from a stream of inspections."""
     source, target, checkpoint = _paths(spark, folder, "inspections")
     jobs.run_to_end(jobs.inspection_totals(spark, source, target, checkpoint))
-    return read_latest(spark, target).select("contract_no", "pieces", "total_panjang")
+    return read_latest(spark, target, ["contract_no"]).select("contract_no", "pieces", "total_panjang")
 
 
 STREAM_INSPECTION_TOTALS_SQL = reference_sql("""

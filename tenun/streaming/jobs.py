@@ -41,13 +41,16 @@ def invoice_ingest(spark: SparkSession, source: str, target: str, checkpoint: st
 
 
 def daily_rates(spark: SparkSession, source: str, target: str, checkpoint: str,
-                once: bool = True) -> StreamingQuery:
+                once: bool = True, max_files_per_trigger: int | None = None,
+                compact_every: int = 16) -> StreamingQuery:
     """Keep one quote per day (the day's latest) current as quotes stream in.
 
     No watermark: a back-dated quote still updates its day. The state holds
     one row per calendar day, so it is bounded by the span of the series.
     """
-    stream = read_export_stream(spark, "rates", source).filter(F.col("created_at").isNotNull())
+    stream = read_export_stream(spark, "rates", source, max_files_per_trigger).filter(
+        F.col("created_at").isNotNull()
+    )
     best = stream.groupBy(F.to_date("created_at").alias("day")).agg(
         F.max(F.struct("created_at", "id", "sell_rate", "buy_rate")).alias("q")
     )
@@ -55,12 +58,15 @@ def daily_rates(spark: SparkSession, source: str, target: str, checkpoint: str,
         "day", F.col("q.id").alias("id"), F.col("q.sell_rate").alias("sell_rate"),
         F.col("q.buy_rate").alias("buy_rate"), F.col("q.created_at").alias("created_at"),
     )
-    writer = flat.writeStream.outputMode("update").foreachBatch(upsert_versions(target, ["day"]))
+    writer = flat.writeStream.outputMode("update").foreachBatch(
+        upsert_versions(target, ["day"], compact_every)
+    )
     return _start(writer, checkpoint, once)
 
 
 def inspection_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      once: bool = True) -> StreamingQuery:
+                      once: bool = True, max_files_per_trigger: int | None = None,
+                      compact_every: int = 16) -> StreamingQuery:
     """Running piece count and length per contract number; each inspection id counts once.
 
     Double submissions can arrive far apart, so the seen ids are kept without
@@ -70,7 +76,7 @@ def inspection_totals(spark: SparkSession, source: str, target: str, checkpoint:
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    stream = read_export_stream(spark, "inspections", source)
+    stream = read_export_stream(spark, "inspections", source, max_files_per_trigger)
     pieces = stream.select("id", "contract_no", "panjang").dropDuplicates(["id"])
     totals = (
         pieces.filter(F.col("contract_no").isNotNull())
@@ -81,7 +87,7 @@ def inspection_totals(spark: SparkSession, source: str, target: str, checkpoint:
         )
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(
-        upsert_versions(target, ["contract_no"])
+        upsert_versions(target, ["contract_no"], compact_every)
     )
     return _start(writer, checkpoint, once)
 

@@ -108,7 +108,7 @@ def test_stream_totals_count_far_apart_copies_once(spark, odd_dir):
     stream_jobs.run_to_end(
         stream_jobs.inspection_totals(spark, f"{source}/*", f"{root}/table", f"{root}/checkpoint")
     )
-    got = read_latest(spark, f"{root}/table")
+    got = read_latest(spark, f"{root}/table", ["contract_no"])
     expected = inspection_totals(pieces).filter("level = 'contract'").select(
         "contract_no", "pieces", "total_panjang"
     )
@@ -126,9 +126,29 @@ def test_daily_rates_stream_takes_late_quotes_across_a_restart(spark, small_dir)
     root = work_dir(spark, "test-streams", tempfile.mkdtemp(prefix="s").split("/")[-1])
     target, checkpoint = f"{root}/table", f"{root}/checkpoint"
     stream_jobs.run_to_end(stream_jobs.daily_rates(spark, f"{source}/a", target, checkpoint))
-    first = read_latest(spark, target).count()
+    first = read_latest(spark, target, ["day"]).count()
     stream_jobs.run_to_end(stream_jobs.daily_rates(spark, f"{source}/*", target, checkpoint))
-    got = read_latest(spark, target)
+    got = read_latest(spark, target, ["day"])
     expected = daily_rates(quotes)
     assert first < expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_table_compacts_and_keeps_the_newest_rows(spark, odd_dir):
+    source = tempfile.mkdtemp(prefix="tenun-src-")
+    pieces = Tables(spark, odd_dir).inspections
+    # Five files, one per micro-batch; every second batch publishes a compacted snapshot.
+    for part in range(5):
+        pieces.filter(F.col("id") % 5 == part).write.parquet(f"{source}/p{part}")
+    root = work_dir(spark, "test-streams", tempfile.mkdtemp(prefix="s").split("/")[-1])
+    stream_jobs.run_to_end(stream_jobs.inspection_totals(
+        spark, f"{source}/*", f"{root}/table", f"{root}/checkpoint", max_files_per_trigger=1, compact_every=2
+    ))
+    fs_names = [r.path.split("/")[-2] for r in spark.read.format("binaryFile")
+                .option("recursiveFileLookup", "true").load(f"{root}/table").select("path").collect()]
+    assert any(n.startswith("snapshot-") for n in fs_names)
+    got = read_latest(spark, f"{root}/table", ["contract_no"])
+    expected = inspection_totals(pieces).filter("level = 'contract'").select(
+        "contract_no", "pieces", "total_panjang"
+    )
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
