@@ -193,11 +193,11 @@ WITH last AS (
                   FILTER (WHERE regexp_matches(upper(trim(contract_no, __WS__)), '^SC-[0-9]+$')), 0)
            AS n
   FROM contracts),
-todo AS (SELECT id, row_number() OVER (ORDER BY id) AS k FROM contracts
+pending AS (SELECT id, row_number() OVER (ORDER BY id) AS k FROM contracts
          WHERE coalesce(trim(contract_no, __WS__), '') = '')
 SELECT id, 'SC-' || lpad((last.n + k)::VARCHAR, greatest(9, length((last.n + k)::VARCHAR))::INTEGER, '0')
          AS new_no
-FROM todo, last
+FROM pending, last
 """)
 
 
