@@ -137,16 +137,23 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
     lines has one page with no lines.
     """
     detailed = cops.contract_line_details(lines, contracts, products, rates)
-    numbered = with_ordinal(detailed, ["id"], within=["contract_id"], name="line_no")
+    # Number the narrow (id, contract) pairs, then attach the numbers by line id:
+    # the range sampling and the checkpoint then touch two columns, not every figure.
+    positions = with_ordinal(lines.select("id", "contract_id"), ["id"], within=["contract_id"], name="line_no")
+    positions = positions.select(F.col("id").alias("_lid"), "line_no")
+    numbered = detailed.join(positions, detailed["id"] == positions["_lid"], "inner").drop("_lid")
     paged = numbered.withColumn("page", (F.floor((F.col("line_no") - 1) / lines_per_page) + 1).cast("int"))
     per_page = paged.groupBy(F.col("contract_id").alias("_pcid"), "page").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("line_no").cast("int").alias("line_no"), "fabric_no", "fabric_name", "color", "unit",
             "qty", "price", "amount", "other_unit", "other_qty", "other_price", "other_amount",
-        ))).alias("lines")
+        ))).alias("lines"),
+        F.sum("amount").alias("_page_total"),
+        F.count(F.lit(1)).alias("_page_lines"),
     )
-    per_contract = numbered.groupBy("contract_id").agg(
-        F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n")
+    # Contract totals from the page rows, so the lines are shuffled once.
+    per_contract = per_page.groupBy(F.col("_pcid").alias("contract_id")).agg(
+        F.sum("_page_total").alias("_total"), F.sum("_page_lines").alias("_n")
     )
     quotes = rates.select(
         F.col("id").alias("_qid"), "sell_rate", F.to_date("created_at").alias("rate_date")
@@ -180,12 +187,15 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
         notes.alias("notes"),
         F.transform(kept, lambda r, i: F.concat((i + 1).cast("string"), F.lit(". "), r)).alias("remarks"),
     )
-    pages = header.join(per_page, header["contract_id"] == per_page["_pcid"], "left")
+    page_rows = per_page.select(
+        F.col("_pcid").alias("_page_cid"), F.col("page").alias("_page"), F.col("lines").alias("_lines")
+    )
+    pages = header.join(page_rows, F.col("contract_id") == F.col("_page_cid"), "left")
     empty = F.array().cast(per_page.schema["lines"].dataType)
     return pages.select(
-        *[header[c] for c in header.columns[:13]],
-        F.coalesce(per_page["page"], F.lit(1)).alias("page"),
+        *header.columns[:13],
+        F.coalesce(F.col("_page"), F.lit(1)).alias("page"),
         "pages", "line_count",
-        F.coalesce(per_page["lines"], empty).alias("lines"),
+        F.coalesce(F.col("_lines"), empty).alias("lines"),
         "total", "notes", "remarks",
     )
