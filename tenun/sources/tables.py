@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tenun.sources.schemas import SCHEMAS
 
 
+# Wall-clock timestamps in JSON exports: ISO date and time with up to six
+# fraction digits (Spark's default keeps only milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Where an export lives: ``<folder>/<name>.<fmt>`` (a file or a folder of parts)."""
     return f"{folder.rstrip('/')}/{name}.{fmt}"
@@ -21,6 +26,8 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     """
     schema = SCHEMAS[name]
     reader = spark.read.schema(schema)
+    if fmt in ("json", "json-array"):
+        reader = reader.option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
     if fmt == "json-array":
         return reader.option("multiLine", True).json(path)
     return reader.format(fmt).load(path)

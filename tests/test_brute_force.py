@@ -6,8 +6,12 @@ import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tenun.functions.formats import money_text
 from tenun.functions.text import WHITESPACE
+from tenun.functions.words import with_spelled_amount
 from tenun.plans import contracts, dashboard, documents, invoices, production, quality, rates
 
 UNITS = ["", "SATU", "DUA", "TIGA", "EMPAT", "LIMA", "ENAM", "TUJUH", "DELAPAN", "SEMBILAN"]
@@ -65,6 +69,8 @@ def money(x: Decimal | None, currency: str | None, style: str) -> str:
 
     def grouped(value: Decimal, places: int) -> str:
         q = value.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+        if q == 0:
+            q = abs(q)  # a value rounded to zero carries no sign
         return f"{q:,.{places}f}"
 
     def trimmed4(value: Decimal) -> str:
@@ -173,3 +179,22 @@ def test_ingest_keeps_every_row(spark, odd_dir):
     assert len(report) == 12 and all(read == written for read, written in report.values())
     inspections = spark.read.parquet(f"{odd_dir}/inspections.parquet").count()
     assert report["inspections"][0] == inspections
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(
+    st.tuples(
+        st.decimals(min_value=Decimal("-1000"), max_value=Decimal("999999999999999999999"), places=4,
+                    allow_nan=False, allow_infinity=False),
+        st.sampled_from(["IDR", "USD", " usd", "Idr ", None, "EUR"]),
+    ),
+    min_size=1, max_size=60,
+))
+def test_generated_amounts_match_python(spark, rows):
+    df = spark.createDataFrame(rows, "t decimal(38,12), c string")
+    spelled = with_spelled_amount(df, "t", "c", "w").select(
+        "t", "c", "w", money_text("t", "c", "list").alias("l"), money_text("t", "c", "invoice").alias("i")
+    ).collect()
+    for r in spelled:
+        assert r.w == words_of(r.t, r.c), r
+        assert r.l == money(r.t, r.c, "list") and r.i == money(r.t, r.c, "invoice"), r

@@ -152,3 +152,15 @@ def test_stream_table_compacts_and_keeps_the_newest_rows(spark, odd_dir):
         "contract_no", "pieces", "total_panjang"
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 9)), max_size=40),
+       st.integers(min_value=1, max_value=5))
+def test_ordinal_within_keys_with_nulls(spark, rows, parts):
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "id bigint, k bigint, v bigint")
+    got = with_ordinal(df, ["v", "id"], within=["k"], name="o", partitions=parts)
+    brute = df.withColumn("o", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
+    assert sorted(tuple(r) for r in got.select("id", "o").collect()) == sorted(
+        tuple(r) for r in brute.select("id", "o").collect()
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenun.plans import documents
 from tenun.session import settings_for_scale
-from tenun.sources.tables import Tables, read_table
+from tenun.sources.tables import JSON_TIMESTAMP_FORMAT, Tables, read_table
 
 
 def test_json_array_export_reads_back(spark, small_dir):
@@ -42,3 +42,12 @@ def test_settings_grow_with_input():
     large = settings_for_scale(100 << 40, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_json_lines_export_reads_back(spark, small_dir):
+    contracts = Tables(spark, small_dir).contracts
+    path = tempfile.mkdtemp(prefix="tenun-jsonl-") + "/contracts.json"
+    contracts.write.option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    back = read_table(spark, "contracts", path, "json")
+    assert back.schema == contracts.schema
+    assert back.exceptAll(contracts).count() == 0 and contracts.exceptAll(back).count() == 0
