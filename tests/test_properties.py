@@ -13,7 +13,7 @@ from tenun.operators import contracts, search
 from tenun.operators.ordinals import with_ordinal
 from tenun.operators.production import inspection_totals
 from tenun.operators.rates import daily_rates
-from tenun.plans import documents
+from tenun.plans import documents, quality
 from tenun.plans.output import publish_once
 from tenun.session import work_dir
 from tenun.sources.tables import Tables
@@ -164,3 +164,25 @@ def test_ordinal_within_keys_with_nulls(spark, rows, parts):
     assert sorted(tuple(r) for r in got.select("id", "o").collect()) == sorted(
         tuple(r) for r in brute.select("id", "o").collect()
     )
+
+
+def test_lot_totals_add_up_to_contract_totals(spark, odd_dir):
+    rows = inspection_totals(Tables(spark, odd_dir).inspections).collect()
+    lots: dict[str, list] = {}
+    whole = {}
+    for r in rows:
+        if r.level == "lot":
+            lots.setdefault(r.contract_no, []).append(r)
+        else:
+            whole[r.contract_no] = r
+    assert set(lots) == set(whole)
+    for key, parts in lots.items():
+        assert sum(p.pieces for p in parts) == whole[key].pieces
+        assert sum(p.total_panjang for p in parts) == whole[key].total_panjang
+
+
+def test_quarantine_keeps_every_row(spark, odd_dir):
+    lines = spark.read.parquet(f"{odd_dir}/sample_lines.parquet")
+    checked = quality.validate_sample_lines(spark, odd_dir)
+    assert checked.count() == lines.count()
+    assert checked.select("id").distinct().count() == lines.select("id").distinct().count()
