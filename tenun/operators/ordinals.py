@@ -21,6 +21,23 @@ def _sort_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def range_partitions(df: DataFrame) -> int:
+    """How many ranges to cut ``df`` into: its estimated size over the advisory
+    partition size (from the optimizer's statistics, without running anything),
+    at least 1 and at most ``spark.sql.shuffle.partitions``."""
+    spark = df.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jvm = spark.sparkContext._jvm
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        # No size estimate available: fall back to the session's shuffle width.
+        return cap
+    return max(1, min(cap, -(-size // max(1, target))))
+
+
 def with_ordinal(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -38,7 +55,7 @@ def with_ordinal(
     within = list(within)
     keys = [F.col(k) for k in within]
     order_cols = [_sort_col(c) for c in order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     checkpoint_dir(spark)
     ranged = (
         df.repartitionByRange(n, *keys, *order_cols)
