@@ -71,7 +71,7 @@ def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
     """Export every invoice, contract and sample document, one folder per kind.
 
     The export of one input snapshot goes to ``<target>/<kind>`` (by default a
-    folder under the work folder named after the input files). Each kind is
+    folder under the work folder named after the input files and the format). Each kind is
     written to a staging folder and renamed into place, so a reader never sees
     half a folder; a kind already in place is kept, so a rerun, or a restart
     after a stop part-way, finishes the missing kinds and writes each document
@@ -81,7 +81,7 @@ def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
     t = Tables(spark, folder)
     if target is None:
         inputs = sorted({name for _, names in DOCUMENT_KINDS.values() for name in names})
-        target = work_dir(spark, "exports", snapshot_fingerprint(spark, [t.path(n) for n in inputs]))
+        target = work_dir(spark, "exports", snapshot_fingerprint(spark, [t.path(n) for n in inputs]), fmt)
     manifest = []
     for kind, (job, _) in DOCUMENT_KINDS.items():
         path = f"{target.rstrip('/')}/{kind}"

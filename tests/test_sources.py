@@ -51,3 +51,9 @@ def test_json_lines_export_reads_back(spark, small_dir):
     back = read_table(spark, "contracts", path, "json")
     assert back.schema == contracts.schema
     assert back.exceptAll(contracts).count() == 0 and contracts.exceptAll(back).count() == 0
+
+
+def test_default_export_folders_are_kept_apart_by_format(spark, small_dir):
+    parquet = {r.kind: r.documents for r in documents.export_documents(spark, small_dir, "parquet").collect()}
+    as_json = {r.kind: r.documents for r in documents.export_documents(spark, small_dir, "json").collect()}
+    assert parquet == as_json
