@@ -71,8 +71,8 @@ def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
     """Export every invoice, contract and sample document, one folder per kind.
 
     The export of one input snapshot goes to ``<target>/<kind>`` (by default a
-    folder under the work folder named after the input files and the format). Each kind is
-    written to a staging folder and renamed into place, so a reader never sees
+    folder under the work folder named after the input files and the format).
+    Each kind is written to a staging folder and renamed into place, so a reader never sees
     half a folder; a kind already in place is kept, so a rerun, or a restart
     after a stop part-way, finishes the missing kinds and writes each document
     exactly once. Returns the manifest ``(kind, documents)`` counted from the
@@ -85,6 +85,8 @@ def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
     manifest = []
     for kind, (job, _) in DOCUMENT_KINDS.items():
         path = f"{target.rstrip('/')}/{kind}"
-        publish_once(spark, job(spark, folder), path, fmt)
-        manifest.append((kind, spark.read.format(fmt).load(path).count()))
+        docs = job(spark, folder)
+        publish_once(spark, docs, path, fmt)
+        # Read back with the documents' schema, so text formats are not inferred again.
+        manifest.append((kind, spark.read.schema(docs.schema).format(fmt).load(path).count()))
     return spark.createDataFrame(manifest, "kind string, documents bigint")
