@@ -43,3 +43,20 @@ def test_month_filter_reaches_the_scan(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(contracts.ship_urgency(spark, small_dir))
     assert "ReadSchema: struct<id:bigint,date_ship:date>" in text
+
+
+# Global numbering (rate history, deep pages) sums one bookkeeping row per range
+# partition on a single partition; that table is bounded by the partition count,
+# so those jobs are not listed here.
+WHOLE_TABLE_JOBS = [
+    contracts.contract_register, contracts.line_ordinals, contracts.dual_unit_prices,
+    invoices.invoice_references, invoices.invoice_register, production.production_summary,
+    production.inspection_history, documents.invoice_documents, documents.contract_documents,
+]
+
+
+@pytest.mark.parametrize("job", WHOLE_TABLE_JOBS, ids=[j.__name__ for j in WHOLE_TABLE_JOBS])
+def test_no_single_partition_shuffle_of_whole_tables(spark, small_dir, job):
+    # Windows over all rows are allowed only after a top-k; whole-table jobs have none.
+    text = plan_text(job(spark, small_dir))
+    assert "Exchange SinglePartition" not in text, job.__name__
