@@ -60,3 +60,8 @@ def test_no_single_partition_shuffle_of_whole_tables(spark, small_dir, job):
     # Windows over all rows are allowed only after a top-k; whole-table jobs have none.
     text = plan_text(job(spark, small_dir))
     assert "Exchange SinglePartition" not in text, job.__name__
+
+
+def test_deduplication_reads_only_needed_columns(spark, small_dir):
+    text = plan_text(production.inspection_totals(spark, small_dir))
+    assert "ReadSchema: struct<id:bigint,contract_no:string,no_lot:string,panjang:decimal(12,2)>" in text
