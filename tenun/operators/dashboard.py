@@ -234,7 +234,11 @@ def dashboard_figures(contracts: DataFrame, invoices: DataFrame, customers: Data
         money(~settled & ~idr).alias("open_usd"), money(~settled & idr).alias("open_idr"),
         F.count_if(is_value("status", "draft")).alias("draft_invoices"),
     )
-    con = contracts.agg(F.count_if(is_value("status", "draft")).alias("draft_contracts"))
+    trend_counts = []
+    for k, (start, end) in enumerate(trend_months(as_of)):
+        created = (F.col("created_at") >= wall_clock(start)) & (F.col("created_at") < wall_clock(end))
+        trend_counts.append(F.count_if(created).alias(f"trend_{k}"))
+    con = contracts.agg(F.count_if(is_value("status", "draft")).alias("draft_contracts"), *trend_counts)
     cus = customers.agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("created_at") >= since).alias("new_customers")
     )
@@ -245,13 +249,41 @@ def dashboard_figures(contracts: DataFrame, invoices: DataFrame, customers: Data
     return side_by_side([inv, con, cus, prd, und])
 
 
+TREND_MONTHS = 6
+
+
+def trend_months(as_of: dt.date, months: int = TREND_MONTHS) -> list[tuple[dt.date, dt.date]]:
+    """``(first day, first day of the next month)`` of the trend's months, oldest first."""
+    return [month_bounds(as_of, back) for back in range(months - 1, -1, -1)]
+
+
+def trend_rows(figures: DataFrame, as_of: dt.date) -> list:
+    """The trend's six ``(month, contracts, is_current, size)`` structs from the figures row."""
+    counts = [F.col(f"trend_{k}") for k in range(TREND_MONTHS)]
+    peak = F.greatest(F.lit(1), *counts)
+    current = month_bounds(as_of)[0]
+    return [
+        F.struct(
+            F.lit(start).alias("month"), counts[k].cast("long").alias("contracts"),
+            F.lit(start == current).alias("is_current"),
+            F.greatest(F.lit(6), ratio_percent(counts[k], peak)).cast("int").alias("size"),
+        )
+        for k, (start, _) in enumerate(trend_months(as_of))
+    ]
+
+
+def trend_panel(figures: DataFrame, as_of: dt.date) -> DataFrame:
+    """The contract trend panel (six rows) from the figures row."""
+    return figures.select(F.explode(F.array(*trend_rows(figures, as_of))).alias("_t")).select("_t.*")
+
+
 def figure_panel(figures: DataFrame, panel: str) -> DataFrame:
     """One figure panel as its own one-row frame."""
     return figures.select(*[F.col(src).alias(out) for out, src in FIGURE_PANELS[panel]])
 
 
-def figure_panel_rows(figures: DataFrame) -> DataFrame:
-    """``(panel, row)`` JSON rows of every figure panel, from a single read of the figures."""
+def figure_panel_rows(figures: DataFrame, as_of: dt.date) -> DataFrame:
+    """``(panel, row)`` JSON rows of every figure panel and the trend, from a single read of the figures."""
     rows = [
         F.struct(
             F.lit(panel).alias("panel"),
@@ -259,4 +291,8 @@ def figure_panel_rows(figures: DataFrame) -> DataFrame:
         )
         for panel, columns in FIGURE_PANELS.items()
     ]
+    rows += [
+        F.struct(F.lit("contract_trend").alias("panel"), F.to_json(month).alias("row"))
+        for month in trend_rows(figures, as_of)
+    ]
     return figures.select(F.explode(F.array(*rows)).alias("_p")).select("_p.panel", "_p.row")

@@ -184,7 +184,6 @@ def _panel_parts(t: Tables, as_of: dt.date) -> tuple[DataFrame, dict[str, DataFr
     )
     others = {
         "contract_month_kpi": ops.contract_month_kpi(t.contracts, t.contract_lines, as_of),
-        "contract_trend": ops.contract_trend(t.contracts, as_of),
         "latest_rate": rops.latest_rate(t.rates),
         "rate_trend": rops.rate_trend(t.rates),
         "shipping_watchlist": cops.shipping_watchlist(progress, as_of, customers=t.customers),
@@ -197,6 +196,7 @@ def dashboard_panels(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
     """Every dashboard panel from one snapshot of the tables, by panel name."""
     figures, others = _panel_parts(t, as_of)
     panels = {name: ops.figure_panel(figures, name) for name in ops.FIGURE_PANELS}
+    panels["contract_trend"] = ops.trend_panel(figures, as_of)
     panels.update(others)
     return panels
 
@@ -209,7 +209,7 @@ def dashboard(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF)
     figures row, so each table feeding them is scanned once.
     """
     figures, others = _panel_parts(Tables(spark, folder), as_of)
-    out = ops.figure_panel_rows(figures)
+    out = ops.figure_panel_rows(figures, as_of)
     for name, frame in others.items():
         out = out.unionByName(frame.select(F.lit(name).alias("panel"), F.to_json(F.struct(*frame.columns)).alias("row")))
     return out
