@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenun.operators import contracts, search
+from tenun.operators.contracts import invoice_pct
 from tenun.operators.ordinals import with_ordinal
 from tenun.operators.production import inspection_totals
 from tenun.operators.rates import daily_rates
@@ -186,3 +188,18 @@ def test_quarantine_keeps_every_row(spark, odd_dir):
     checked = quality.validate_sample_lines(spark, odd_dir)
     assert checked.count() == lines.count()
     assert checked.select("id").distinct().count() == lines.select("id").distinct().count()
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.decimals(min_value=0, max_value=10**9, places=2, allow_nan=False),
+                          st.decimals(min_value=0, max_value=10**9, places=2, allow_nan=False)),
+                min_size=1, max_size=50))
+def test_invoice_percent_is_exact(spark, pairs):
+    df = spark.createDataFrame(pairs, "ordered decimal(22,2), invoiced decimal(22,2)")
+    got = [r.pct for r in df.select(invoice_pct(F.col("ordered"), F.col("invoiced")).alias("pct")).collect()]
+    for (ordered, invoiced), pct in zip(pairs, got):
+        if ordered <= 0:
+            assert pct == 0
+        else:
+            share = Fraction(invoiced) * 100 / Fraction(ordered)
+            assert pct == min(100, int(share + Fraction(1, 2)))
