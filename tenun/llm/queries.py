@@ -9,6 +9,7 @@ from tenun.llm.fingerprints import as_text, likeness, middle_terms, with_fingerp
 from tenun.llm.language import fit_languages, languages
 from tenun.llm.numbering import next_lower
 from tenun.llm.packing import pack_by_length
+from tenun.llm.secrets import KINDS, evidence_needed, find_secrets, spans_text
 from tenun.llm.sharding import assign_shards
 from tenun.llm.toxicity import fit_toxicity, toxicity
 
@@ -95,3 +96,21 @@ def document_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document in training batches for a byte-level model: a token per byte, and one that ends the text."""
     docs = _table(spark, sf_dir, "documents")
     return pack_by_length(docs, "doc_id", F.octet_length(F.coalesce("text", F.lit(""))) + 1)
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets: counts by format, and where each starts and ends."""
+    docs = _table(spark, sf_dir, "documents")
+    evidence = evidence_needed(docs, F.col("text"))
+    found = docs.select("doc_id", find_secrets(F.col("text"), evidence).alias("found"))
+    known = F.filter("found", lambda span: span["order"] < KINDS.index("random"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["order"] == KINDS.index(kind))).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(spans_text(known), 256).alias("base_sha256"),
+        spans_text(F.col("found")).alias("spans"),
+    )
