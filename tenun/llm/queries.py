@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenun.llm.fingerprints import as_text, likeness, middle_terms, with_fingerprint
 from tenun.llm.language import fit_languages, languages
+from tenun.llm.near_duplicates import near_duplicates
+from tenun.llm.neighbours import nearest
 from tenun.llm.numbering import next_lower
 from tenun.llm.packing import pack_by_length
+from tenun.llm.pieces import decode, encode, load_vocabulary
 from tenun.llm.secrets import KINDS, evidence_needed, find_secrets, spans_text
 from tenun.llm.sharding import assign_shards
 from tenun.llm.toxicity import fit_toxicity, toxicity
@@ -114,3 +119,26 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(spans_text(known), 256).alias("base_sha256"),
         spans_text(F.col("found")).alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine."""
+    found = nearest(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the class of near-duplicates it is in."""
+    return near_duplicates(_table(spark, sf_dir, "documents"), "doc_id", F.col("text"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as piece ids, and whether they decode to the same text.
+
+    ``model_file`` is a byte-pair model, by default that of the folder TOKENIZER_DIR.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = load_vocabulary(model_file, ranked=True)
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", "text", encode(F.col("text"), vocabulary).alias("pieces"))
+    same = F.col("text").eqNullSafe(decode(F.col("pieces"), vocabulary))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("decodes"))
