@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenun.plans.output import fresh_path, write_new
+
 #: Names of files whose licence holds for their folder and all below it.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 #: A line of any other file counts as part of its licence header if it has one of these words.
@@ -39,35 +41,36 @@ def _terms(line: Column) -> Column:
 
 
 def match_lines(lines: DataFrame, least: float) -> DataFrame:
-    """The licence of each distinct ``line`` whose TF-IDF cosine with a template is ``least`` or more."""
-    spark: SparkSession = lines.sparkSession
+    """The licence of each ``line_id`` whose ``line`` has a TF-IDF cosine of ``least`` or more with a template.
+
+    Rows of one id have the same line. Terms travel with the id, not with the line.
+    """
     rows = ", ".join(f"({i}, '{name}', '{wording}')" for i, (name, wording) in enumerate(TEMPLATES))
-    templates = spark.sql(f"select * from values {rows} as t(template, license, line)")
-    distinct = lines.select("line").distinct()
-    total = distinct.count() + len(TEMPLATES)
+    templates = lines.sparkSession.sql(f"select * from values {rows} as t(template, license, line)")
+    total = lines.select("line_id").distinct().count() + len(TEMPLATES)
 
     def counted(df: DataFrame, key: str) -> DataFrame:
         return df.select(key, F.explode(_terms(F.col("line"))).alias("term")).groupBy(key, "term").agg(F.count("*").alias("uses"))
 
-    in_lines, in_templates = counted(distinct, "line"), counted(templates, "template")
+    in_lines, in_templates = counted(lines.dropDuplicates(["line_id"]), "line_id"), counted(templates, "template")
     spread = in_lines.select("term").unionByName(in_templates.select("term")).groupBy("term").agg(F.count("*").alias("_in"))
     weight = F.col("uses") * (1 + F.log((1 + F.lit(total)) / (1 + F.col("_in"))))
     in_templates = in_templates.join(spread, "term").select("template", "term", weight.alias("_theirs"))
     norms = in_templates.groupBy("template").agg(F.sqrt(F.sum(F.col("_theirs") ** 2)).alias("_norm"))
     # As many rows as the templates above have terms.
     theirs = F.broadcast(in_templates.join(norms, "template").select("template", "term", (F.col("_theirs") / F.col("_norm")).alias("_theirs")))
-    ours = in_lines.join(spread, "term").select("line", "term", weight.alias("_ours"))
-    lengths = ours.groupBy("line").agg(F.sqrt(F.sum(F.col("_ours") ** 2)).alias("_length"))
-    cosines = ours.join(theirs, "term").groupBy("line", "template").agg(F.sum(F.col("_ours") * F.col("_theirs")).alias("_dot"))
+    ours = in_lines.join(spread, "term").select("line_id", "term", weight.alias("_ours"))
+    lengths = ours.groupBy("line_id").agg(F.sqrt(F.sum(F.col("_ours") ** 2)).alias("_length"))
+    cosines = ours.join(theirs, "term").groupBy("line_id", "template").agg(F.sum(F.col("_ours") * F.col("_theirs")).alias("_dot"))
     cosine = F.least(F.col("_dot") / F.col("_length"), F.lit(1.0))
     return (
-        cosines.join(lengths, "line")
+        cosines.join(lengths, "line_id")
         .withColumn("score", F.round(cosine, 6))
         .where(F.col("score") >= least)
         .join(F.broadcast(templates.select("template", "license")), "template")
-        .groupBy("line")
+        .groupBy("line_id")
         .agg(F.max(F.struct("score", (-F.col("template")).alias("_first"), "license")).alias("_best"))
-        .select("line", "_best.license", "_best.score")
+        .select("line_id", "_best.license", "_best.score")
     )
 
 
@@ -81,13 +84,16 @@ def find_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     several licence files in one folder, the best match counts; on a tie the
     first in the order of ``TEMPLATES``, then the last path.
     """
+    spark = files.sparkSession
     name = F.element_at(F.split("path", "/"), -1)
     own = files.select("path", F.explode(F.split("text", r"\R")).alias("line"), name.rlike(LICENSE_FILE).alias("_file"))
-    own = own.where(F.col("_file") | F.col("line").rlike(HEADER_LINE)).withColumn("line", F.trim("line"))
+    own = own.where(F.col("_file") | F.col("line").rlike(HEADER_LINE)).withColumn("line_id", F.xxhash64("line"))
+    # Few lines are left of all texts; they are written once, as several steps read them.
+    own = spark.read.parquet(write_new(own, fresh_path(spark, "license_lines")))
     order = {license: -i for i, (license, _) in reversed(list(enumerate(TEMPLATES)))}
     first = F.coalesce(*[F.when(F.col("license") == k, F.lit(v)) for k, v in order.items()])
     stated = (
-        own.join(match_lines(own, least), "line")
+        own.join(match_lines(own, least), "line_id")
         .groupBy("path", "_file")
         .agg(F.max(F.struct("score", first.alias("_first"), "license")).alias("_own"))
     )
