@@ -52,15 +52,12 @@ def fit_toxicity(
         .select("doc_id", F.lower("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .mapInArrow(_count_batches, "is_toxic boolean, features binary, densities binary")
-        .toPandas()
+        .toArrow()
     )
-    is_toxic = rows["is_toxic"].to_numpy(dtype=bool)
+    is_toxic = rows["is_toxic"].to_numpy().astype(bool)
     if not is_toxic.any() or is_toxic.all():
         return ToxicityModel(np.zeros(0, np.int64), np.array([-np.inf]))
-    features = [np.frombuffer(x, np.int32) for x in rows["features"]]
-    text = np.repeat(np.arange(len(rows)), [len(x) for x in features])
-    densities = np.concatenate([np.frombuffer(x, np.float32) for x in rows["densities"]])
-    return _train(text, np.concatenate(features), densities, is_toxic, prior, max_features)
+    return _train(rows, is_toxic, prior, max_features)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -101,9 +98,9 @@ def _densities(texts: pa.Array, wanted: np.ndarray | None = None):
 
 
 def _member(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    table = np.zeros(1 << FEATURE_BITS, dtype=bool)
-    table[wanted] = True
-    return table[values]
+    if not len(wanted):
+        return np.zeros(len(values), dtype=bool)
+    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
 def _count_batches(batches):
@@ -111,7 +108,7 @@ def _count_batches(batches):
         features, densities = [b""] * len(batch), [b""] * len(batch)
         for first, text, feature, density in _densities(batch["text"]):
             cuts = np.flatnonzero(np.diff(text, prepend=-1))
-            for lo, hi in zip(cuts, [*cuts[1:], len(text)], strict=True):
+            for lo, hi in zip(cuts, np.append(cuts[1:], len(text))[: len(cuts)], strict=True):
                 features[first + text[lo]] = feature[lo:hi].astype(np.int32).tobytes()
                 densities[first + text[lo]] = density[lo:hi].astype(np.float32).tobytes()
         yield pa.RecordBatch.from_arrays(
@@ -124,10 +121,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -700, 30)))
 
 
-def _train(text, feature, density, is_toxic, prior, max_features, steps=400, rate=0.05, ridge=1e-4) -> ToxicityModel:
+def _train(rows: pa.Table, is_toxic, prior, max_features, steps=400, rate=0.05, ridge=1e-4) -> ToxicityModel:
     n_toxic, n_rest = is_toxic.sum(), (~is_toxic).sum()
-    in_toxic = np.bincount(feature[is_toxic[text]], minlength=1 << FEATURE_BITS)
-    in_rest = np.bincount(feature[~is_toxic[text]], minlength=1 << FEATURE_BITS)
+    # One text at a time, as the features of all of them together take much memory.
+    seen = np.zeros((2, 1 << FEATURE_BITS), dtype=np.int32)
+    for toxic, features in zip(is_toxic, rows["features"], strict=True):
+        seen[int(toxic), np.frombuffer(features.as_buffer(), np.int32)] += 1
+    in_rest, in_toxic = seen
     lift = (in_toxic / n_toxic - in_rest / n_rest) / np.sqrt((in_rest + 1) / n_rest / n_toxic)
     lift[in_toxic < min(5, n_toxic)] = 0
     chosen = np.sort(np.argsort(-lift, kind="stable")[:max_features])
@@ -135,8 +135,10 @@ def _train(text, feature, density, is_toxic, prior, max_features, steps=400, rat
 
     table = np.zeros((len(is_toxic), len(chosen) + 1), dtype=np.float32)
     table[:, -1] = 1
-    keep = _member(feature, chosen)
-    table[text[keep], np.searchsorted(chosen, feature[keep])] = density[keep]
+    for row, features, densities in zip(table, rows["features"], rows["densities"], strict=True):
+        features = np.frombuffer(features.as_buffer(), np.int32)
+        keep = _member(features, chosen)
+        row[np.searchsorted(chosen, features[keep])] = np.frombuffer(densities.as_buffer(), np.float32)[keep]
     toxic, rest = table[is_toxic], table[~is_toxic]
 
     weights = np.zeros(table.shape[1])
