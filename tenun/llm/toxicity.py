@@ -118,7 +118,7 @@ def _count_batches(batches):
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -700, 30)))
+    return np.exp(-np.logaddexp(0, -x))
 
 
 def _train(rows: pa.Table, is_toxic, prior, max_features, steps=400, rate=0.05, ridge=1e-4) -> ToxicityModel:
