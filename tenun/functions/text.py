@@ -68,7 +68,9 @@ def contains_text(c: str | Column, q: str) -> Column:
 
 
 def any_contains(columns: list[str | Column], q: str) -> Column:
-    """OR of :func:`contains_text` over columns, false instead of null."""
+    """OR of :func:`contains_text` over columns, false instead of null; an empty text is in every row."""
+    if not q:
+        return F.lit(True)
     test = None
     for c in columns:
         one = F.coalesce(contains_text(c, q), F.lit(False))

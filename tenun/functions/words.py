@@ -81,7 +81,7 @@ def with_spelled_amount(df: DataFrame, total: str, currency: str, name: str = "w
     arithmetic per row.
     """
     amount = F.col(total)
-    text = round_half_up(amount, 2).cast("decimal(38,2)").cast("string")
+    text = F.round(amount, 2).cast("decimal(38,2)").cast("string")
     staged = df.withColumn("_sp_text", F.when(amount >= 0, text))
     whole = F.substring_index(F.col("_sp_text"), ".", 1)
     staged = staged.select(

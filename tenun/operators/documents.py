@@ -20,7 +20,6 @@ from tenun.functions.words import with_spelled_amount
 from tenun.operators import contracts as cops
 from tenun.operators import invoices as iops
 from tenun.operators import samples as sops
-from tenun.operators.ordinals import with_ordinal
 
 
 def _numbered(lines, make):
@@ -122,31 +121,25 @@ def _fill(template: str, **values) -> F.Column:
     return F.concat(*parts)
 
 
-LINES_PER_PAGE = 500
-
-
 def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFrame,
-                       products: DataFrame, rates: DataFrame, terms: ContractTerms,
-                       lines_per_page: int = LINES_PER_PAGE) -> DataFrame:
-    """Printed contracts: one row per contract and page, lines in both units, remarks.
-
-    Lines are numbered within their contract (spread over tasks, so a contract
-    with very many lines is not numbered on one task) and grouped into pages of
-    at most ``lines_per_page``; no row ever holds an unbounded list. Every page
-    repeats the header, the contract total and the remarks; a contract without
-    lines has one page with no lines.
+                       products: DataFrame, rates: DataFrame, terms: ContractTerms) -> DataFrame:
+    """Printed contracts: one row per contract with its lines in both units, and remarks.
+
+    Lines are grouped once, in id order, before they meet their contract; a
+    contract without lines has an empty list.
     """
     detailed = cops.contract_line_details(lines, contracts, products, rates)
-    numbered = with_ordinal(detailed, ["id"], within=["contract_id"], name="line_no")
-    paged = numbered.withColumn("page", (F.floor((F.col("line_no") - 1) / lines_per_page) + 1).cast("int"))
-    per_page = paged.groupBy(F.col("contract_id").alias("_pcid"), "page").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("line_no").cast("int").alias("line_no"), "fabric_no", "fabric_name", "color", "unit",
-            "qty", "price", "amount", "other_unit", "other_qty", "other_price", "other_amount",
-        ))).alias("lines")
-    )
-    per_contract = numbered.groupBy("contract_id").agg(
-        F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n")
+    ordered = F.sort_array(F.collect_list(F.struct(
+        "id", "fabric_no", "fabric_name", "color", "unit",
+        "qty", "price", "amount", "other_unit", "other_qty", "other_price", "other_amount",
+    )))
+    per_contract = detailed.groupBy("contract_id").agg(
+        F.transform(ordered, lambda x, i: F.struct(
+            (i + 1).cast("int").alias("line_no"), x["fabric_no"], x["fabric_name"], x["color"], x["unit"],
+            x["qty"], x["price"], x["amount"],
+            x["other_unit"], x["other_qty"], x["other_price"], x["other_amount"],
+        )).alias("_lines"),
+        F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n"),
     )
     quotes = rates.select(
         F.col("id").alias("_qid"), "sell_rate", F.to_date("created_at").alias("rate_date")
@@ -170,22 +163,14 @@ def contract_documents(contracts: DataFrame, lines: DataFrame, customers: DataFr
         F.array(clean("quality_note"), clean("note_ship")), lambda r: r.isNotNull()
     )
     n_lines = F.coalesce(F.col("_n"), F.lit(0))
-    header = joined.select(
+    empty = F.array().cast(per_contract.schema["_lines"].dataType)
+    return joined.select(
         F.col("id").alias("contract_id"), "contract_no", F.to_date("created_at").alias("doc_date"),
         "customer_name", "customer_address", "currency", "status", "jenis", "order_no", "date_ship",
         "sell_rate", "rate_date", clean("quality").alias("quality"),
         n_lines.cast("long").alias("line_count"),
-        F.greatest(F.lit(1), F.ceil(n_lines / F.lit(lines_per_page))).cast("int").alias("pages"),
+        F.coalesce("_lines", empty).alias("lines"),
         F.coalesce(F.col("_total"), F.lit(0)).cast(DecimalType(38, 2)).alias("total"),
         notes.alias("notes"),
         F.transform(kept, lambda r, i: F.concat((i + 1).cast("string"), F.lit(". "), r)).alias("remarks"),
     )
-    pages = header.join(per_page, header["contract_id"] == per_page["_pcid"], "left")
-    empty = F.array().cast(per_page.schema["lines"].dataType)
-    return pages.select(
-        *[header[c] for c in header.columns[:13]],
-        F.coalesce(per_page["page"], F.lit(1)).alias("page"),
-        "pages", "line_count",
-        F.coalesce(per_page["lines"], empty).alias("lines"),
-        "total", "notes", "remarks",
-    )

@@ -24,9 +24,9 @@ def sample_line_prices(lines: DataFrame, samples: DataFrame, rates: DataFrame) -
     idr = is_idr(F.col("currency")) & heads["_sid"].isNotNull()
     missing = F.col("sell_rate").isNull() | (F.col("sell_rate") == F.lit(0))
     rate = F.when(missing, dec(1, 10, 2)).otherwise(F.col("sell_rate"))
-    price = F.when(idr, lines["price_usd"] * rate).otherwise(lines["price_usd"]).cast(DecimalType(26, 6))
+    price = F.when(idr, lines["price_usd"] * rate).otherwise(lines["price_usd"])
     return joined.select(
-        lines["id"], lines["invoice_sample_id"], price.alias("price"),
+        lines["id"], lines["invoice_sample_id"], price.cast(DecimalType(26, 6)).alias("price"),
         (lines["qty"] * price).cast(DecimalType(38, 8)).alias("stotal"),
         (idr & missing).alias("rate_missing"),
     )

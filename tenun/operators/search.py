@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from tenun.functions.text import WHITESPACE, any_contains, contains_text, is_value, norm, trimmed
 from tenun.operators.contracts import with_customer
-from tenun.operators.ordinals import with_ordinal
-
-# Above this many rows before the page, a page is cut from a distributed
-# numbering instead of a top-k that would hold every earlier row in one task.
-TOP_K_PAGE_LIMIT = 100_000
 
 
 def search(df: DataFrame, columns: Sequence[str], q: str) -> DataFrame:
@@ -92,21 +87,17 @@ def page(df: DataFrame, order: Sequence[str | Column], number: int, size: int =
     """One page of ``df`` in ``order`` (which must end with a unique key).
 
     Adds ``row_no``, ``total_rows``, ``pages`` and the served ``page``; the page
-    number is clamped to ``1..pages``. Shallow pages use a distributed top-k;
-    deep pages number all rows with :func:`with_ordinal` and keep one slice.
+    number is clamped to ``1..pages``. Spark sorts and skips the rows before the
+    page; only the page's own rows are numbered.
     """
     total = df.count()
     pages = max(1, -(-total // size))
     served = min(max(1, int(number)), pages)
     first = (served - 1) * size
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if first + size <= TOP_K_PAGE_LIMIT:
-        top = df.orderBy(*order_cols).limit(first + size)
-        numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
-    else:
-        numbered = with_ordinal(df, order_cols, name="row_no")
-    sliced = numbered.filter((F.col("row_no") > first) & (F.col("row_no") <= first + size))
-    return sliced.withColumn("total_rows", F.lit(total).cast("long")).withColumn(
+    shown = df.orderBy(*order_cols).offset(first).limit(size)
+    place = F.row_number().over(Window.orderBy(*order_cols)).cast("long")
+    return shown.withColumn("row_no", place + first).withColumn("total_rows", F.lit(total).cast("long")).withColumn(
         "pages", F.lit(pages).cast("long")
     ).withColumn("page", F.lit(served).cast("long"))
 

@@ -22,7 +22,8 @@ def quarantine(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
     root = fresh_path(spark, "quality", name)
     outcome = F.when(F.col("error").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(root)
-    written = spark.read.parquet(root)
+    # Without rows no file tells the schema.
+    written = spark.read.schema(checked.schema).parquet(root)
     return written.select("id", "error")
 
 

@@ -17,7 +17,7 @@ from tenun.streaming.sinks import read_latest
 
 def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
     source = table_path(folder, name)
-    root = work_dir(spark, "streams", name, input_fingerprint(source))
+    root = work_dir(spark, "streams", name, input_fingerprint(spark, source))
     return source, f"{root}/table", f"{root}/checkpoint"
 
 

@@ -9,7 +9,6 @@ setting gets a fresh folder of its own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -18,17 +17,20 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "tenun"
 
 
-def build_session(master: str | None = "local[*]", app: str = "tenun", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "tenun", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UI off, UTC).
 
     ``master=None`` leaves the master to the launcher (``spark-submit`` on a cluster).
+    Shuffles have 8 partitions in a local session; on a cluster the launcher's setting
+    stays. ``shuffle_partitions`` overrides both.
     """
+    if shuffle_partitions is None and master is not None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
         builder
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -37,6 +39,8 @@ def build_session(master: str | None = "local[*]", app: str = "tenun", shuffle_p
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -45,11 +49,15 @@ def build_session(master: str | None = "local[*]", app: str = "tenun", shuffle_p
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, set up for local sessions that lack one."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if named and not current:
+        sc.setCheckpointDir(named)
+    if named:
+        return named.rstrip("/")
     if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+        # Spark works in a subfolder with a new random name in each application.
+        return current.rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor can reach"
@@ -61,19 +69,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder (``<checkpoint dir>/tenun/...``)."""
-    # Spark prefixes its own checkpoint folder with an application id; our
-    # tables live beside it so that a restarted application finds them again.
+    # Beside Spark's own subfolders, so that a restarted application finds it again.
     base = checkpoint_dir(spark)
     return "/".join([base, WORK_SUBDIR, *parts])
 
 
-def input_fingerprint(*paths: str) -> str:
-    """A short, stable name for a set of inputs, used to key restartable outputs."""
-    digest = hashlib.sha1()
-    for path in paths:
-        digest.update(os.path.abspath(path).encode() if "://" not in path else path.encode())
-        digest.update(b"\0")
-    return digest.hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short name for an input, to key what is kept about it between runs.
+
+    A folder keeps its name as files arrive. A single file that is replaced in
+    place gets a new one, so that its new rows are not taken for known ones.
+    """
+    fs, jpath = hadoop_fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    entry = str(status.getPath())
+    if status.isFile():
+        entry += f"|{status.getLen()}|{status.getModificationTime()}"
+    return hashlib.sha1(entry.encode()).hexdigest()[:16]
 
 
 def run_id() -> str:

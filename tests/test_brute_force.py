@@ -117,7 +117,7 @@ def test_invoice_documents_agree_with_their_parts(spark, odd_dir):
         assert [tuple(x) for x in doc.lines] == expected
 
 
-def test_contract_pages_hold_every_line_once(spark, odd_dir):
+def test_contract_documents_hold_every_line_once(spark, odd_dir):
     pages = documents.contract_documents(spark, odd_dir).collect()
     values = {r.id: r for r in contracts.contract_line_values(spark, odd_dir).collect()}
     dual = {r.id: (r.other_unit, r.other_qty, r.other_price, r.other_amount)
@@ -129,7 +129,6 @@ def test_contract_pages_hold_every_line_once(spark, odd_dir):
         seen += [(page.contract_id, line.line_no, line.qty, line.amount,
                   (line.other_unit, line.other_qty, line.other_price, line.other_amount))
                  for line in page.lines]
-        assert len(page.lines) <= documents.ops.LINES_PER_PAGE
         assert [r.split(". ", 1)[0] for r in page.remarks] == [str(i + 1) for i in range(len(page.remarks))]
     ordered = sorted(values.values(), key=lambda r: (r.contract_id, r.id))
     expected, counter = [], {}
@@ -142,7 +141,7 @@ def test_contract_pages_hold_every_line_once(spark, odd_dir):
     assert sorted(seen, key=str) == sorted(expected, key=str)
     contracts_count = spark.read.parquet(f"{odd_dir}/contracts.parquet").count()
     assert len(by_contract) == contracts_count
-    assert all(len(p) == p[0].pages for p in by_contract.values())
+    assert all(len(p) == 1 for p in by_contract.values())
 
 
 def test_sample_documents_agree_with_register(spark, odd_dir):

@@ -182,7 +182,7 @@ def test_search_is_literal(spark):
     assert sorted(r.id for r in search.search_customers(cust, "%").collect()) == [1]
     assert sorted(r.id for r in search.search_customers(cust, "_").collect()) == [2]
     assert sorted(r.id for r in search.search_customers(cust, "ka").collect()) == [1, 2, 4]
-    assert sorted(r.id for r in search.search_customers(cust, "").collect()) == [1, 2, 4]
+    assert sorted(r.id for r in search.search_customers(cust, "").collect()) == [1, 2, 3, 4]
 
 
 def test_page_clamps_deep_pages(spark):

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
+from decimal import Context
 from decimal import Decimal as D
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tables import make
+from tenun.functions.words import with_spelled_amount
 from tenun.operators import contracts, dashboard, invoices, rates, samples, search
+from tenun.operators import documents as document_ops
+from tenun.operators.changes import next_numbers
+from tenun.operators.samples import sample_line_prices
+from tenun.plans import documents as document_plans
+from tenun.plans import quality
+from tenun.sources.tables import Tables
 
 AS_OF = dt.date(2026, 8, 5)
 
@@ -106,3 +117,56 @@ def test_day_quote_change_and_paging(spark):
     assert rates.latest_rate(quotes).first().change == D("-50.00")
     page = search.page(spark.range(1, 24), [F.col("id")], 9, 10).collect()
     assert [r.row_no for r in page] == [21, 22, 23] and page[0].page == 3
+
+
+RESTARTED = """
+import sys
+from tenun.plans.streams import stream_daily_rates
+from tenun.session import build_session, work_dir
+spark = build_session("local[2]", extra={"spark.checkpoint.dir": sys.argv[1]})
+print("RESULT", work_dir(spark), spark.conf.get("spark.sql.shuffle.partitions"), stream_daily_rates(spark, sys.argv[2]).count())
+"""
+
+
+def test_work_folder_is_the_same_after_a_restart(small_dir, tmp_path):
+    results = []
+    for _ in range(2):
+        command = [sys.executable, "-c", RESTARTED, str(tmp_path / "shared"), small_dir]
+        out = subprocess.run(command, capture_output=True, text=True, check=True, cwd=Path(__file__).parents[1])
+        results.append(next(x for x in out.stdout.splitlines() if x.startswith("RESULT")))
+    assert results[0] == results[1]
+    assert len(list((tmp_path / "shared/tenun/streams/rates").iterdir())) == 1
+
+
+def test_a_contract_of_501_lines_is_one_document(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    one = tables.contracts.limit(1)
+    key = one.first().id
+    line = tables.contract_lines.limit(1).drop("id", "contract_id")
+    lines = line.crossJoin(spark.range(501)).withColumn("contract_id", F.lit(key)).select(*tables.contract_lines.columns)
+    terms = document_plans.DEFAULT_TERMS
+    found = document_ops.contract_documents(one, lines, tables.customers, tables.products, tables.rates, terms).collect()
+    assert [(r.contract_id, len(r.lines)) for r in found] == [(key, 501)]
+
+
+def test_empty_tables_pass_the_form_checks(spark, odd_dir, tmp_path):
+    Tables(spark, odd_dir).customers.limit(0).write.parquet(str(tmp_path / "customers.parquet"))
+    assert quality.validate_customers(spark, str(tmp_path)).count() == 0
+
+
+def test_very_long_numbers_are_continued(spark):
+    docs = spark.createDataFrame([(1, "SC-99999999999999999999"), (2, None)], "id long, contract_no string")
+    assert [tuple(r) for r in next_numbers(docs).collect()] == [(2, "SC-100000000000000000000")]
+
+
+def test_amount_just_below_half_a_cent_is_spelled(spark):
+    rows = spark.sql("select 12.994999999999BD total, 'USD' currency")
+    assert with_spelled_amount(rows, "total", "currency").first().words == "DUA BELAS DOLLAR SEMBILAN PULUH SEMBILAN SEN"
+
+
+def test_sample_amounts_are_exact(spark, medium_dir):
+    tables = Tables(spark, medium_dir)
+    found = sample_line_prices(tables.sample_lines, tables.sample_invoices, tables.rates)
+    rows = found.join(tables.sample_lines.select("id", "qty"), "id").where("price is not null and qty is not null").collect()
+    exact = Context(prec=60)
+    assert all(r.stotal == exact.multiply(r.qty, r.price) for r in rows)
