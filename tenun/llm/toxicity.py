@@ -47,17 +47,36 @@ def fit_toxicity(
     unlabelled = docs.select("doc_id").orderBy(drawn, "doc_id").limit(max_unlabelled)
     sample = toxic.withColumn("is_toxic", F.lit(True)).unionByName(unlabelled.withColumn("is_toxic", F.lit(False)))
     # At most max_toxic + max_unlabelled ids, so the sample is small enough to broadcast.
-    rows = (
+    texts = (
         docs.where("text is not null")
         .select("doc_id", F.lower("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
-        .mapInArrow(_count_batches, "is_toxic boolean, features binary, densities binary")
-        .toArrow()
+        .select("is_toxic", "text")
     )
-    is_toxic = rows["is_toxic"].to_numpy().astype(bool)
-    if not is_toxic.any() or is_toxic.all():
+    # Only counts per feature come here first, and then no other features than the chosen ones.
+    uses = texts.mapInArrow(_count_uses, "feature int, toxic long, rest long, texts long, toxic_texts long")
+    totals = uses.groupBy("feature").agg(*[F.sum(c).alias(c) for c in uses.columns[1:]]).toPandas()
+    texts_seen = totals[totals["feature"] < 0]
+    n_toxic = int(texts_seen["toxic_texts"].sum())
+    n_rest = int(texts_seen["texts"].sum()) - n_toxic
+    if not n_toxic or not n_rest:
         return ToxicityModel(np.zeros(0, np.int64), np.array([-np.inf]))
-    return _train(rows, is_toxic, prior, max_features)
+    chosen = _choose(totals[totals["feature"] >= 0], n_toxic, n_rest, max_features)
+
+    def densities(batches):
+        for batch in batches:
+            table = np.zeros((len(batch), len(chosen)), dtype=np.float32)
+            for first, text, feature, density in _densities(batch["text"], chosen):
+                table[first + text, np.searchsorted(chosen, feature)] = density
+            rows = pa.array([row.tobytes() for row in table], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["is_toxic"], rows], ["is_toxic", "densities"])
+
+    rows = texts.mapInArrow(densities, "is_toxic boolean, densities binary").toArrow()
+    table = np.ones((len(rows), len(chosen) + 1), dtype=np.float32)
+    for row, own in zip(table, rows["densities"], strict=True):
+        row[:-1] = np.frombuffer(own.as_buffer(), np.float32)
+    is_toxic = rows["is_toxic"].to_numpy().astype(bool)
+    return ToxicityModel(chosen, _train(table[is_toxic], table[~is_toxic], prior))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -103,45 +122,39 @@ def _member(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
-def _count_batches(batches):
+def _count_uses(batches):
+    """Toxic and other texts with each feature; the texts themselves are counted under feature -1."""
+    seen, texts = np.zeros((2, 1 << FEATURE_BITS), dtype=np.int64), np.zeros(2, dtype=np.int64)
     for batch in batches:
-        features, densities = [b""] * len(batch), [b""] * len(batch)
-        for first, text, feature, density in _densities(batch["text"]):
-            cuts = np.flatnonzero(np.diff(text, prepend=-1))
-            for lo, hi in zip(cuts, np.append(cuts[1:], len(text))[: len(cuts)], strict=True):
-                features[first + text[lo]] = feature[lo:hi].astype(np.int32).tobytes()
-                densities[first + text[lo]] = density[lo:hi].astype(np.float32).tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [batch["is_toxic"], pa.array(features, pa.binary()), pa.array(densities, pa.binary())],
-            ["is_toxic", "features", "densities"],
-        )
+        toxic = batch["is_toxic"].to_numpy(zero_copy_only=False).astype(bool)
+        texts += [len(toxic), toxic.sum()]
+        for first, text, feature, _ in _densities(batch["text"]):
+            own = toxic[first + text]
+            seen[0] += np.bincount(feature[own], minlength=1 << FEATURE_BITS)
+            seen[1] += np.bincount(feature[~own], minlength=1 << FEATURE_BITS)
+    used = np.flatnonzero(seen.any(axis=0))
+    none = np.zeros(len(used), dtype=np.int64)
+    columns = [np.append(used, -1).astype(np.int32), *(np.append(s[used], 0) for s in seen), *(np.append(none, n) for n in texts)]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["feature", "toxic", "rest", "texts", "toxic_texts"])
+
+
+def _choose(totals, n_toxic: int, n_rest: int, max_features: int) -> np.ndarray:
+    """Features that are most surely commoner in toxic texts, ascending."""
+    totals = totals.sort_values("feature")
+    in_toxic, in_rest = totals["toxic"].to_numpy(), totals["rest"].to_numpy()
+    lift = (in_toxic / n_toxic - in_rest / n_rest) / np.sqrt((in_rest + 1) / n_rest / n_toxic)
+    lift[in_toxic < min(5, n_toxic)] = 0
+    best = np.argsort(-lift, kind="stable")[:max_features]
+    return np.sort(totals["feature"].to_numpy(np.int64)[best[lift[best] > 0]])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
-def _train(rows: pa.Table, is_toxic, prior, max_features, steps=400, rate=0.05, ridge=1e-4) -> ToxicityModel:
-    n_toxic, n_rest = is_toxic.sum(), (~is_toxic).sum()
-    # One text at a time, as the features of all of them together take much memory.
-    seen = np.zeros((2, 1 << FEATURE_BITS), dtype=np.int32)
-    for toxic, features in zip(is_toxic, rows["features"], strict=True):
-        seen[int(toxic), np.frombuffer(features.as_buffer(), np.int32)] += 1
-    in_rest, in_toxic = seen
-    lift = (in_toxic / n_toxic - in_rest / n_rest) / np.sqrt((in_rest + 1) / n_rest / n_toxic)
-    lift[in_toxic < min(5, n_toxic)] = 0
-    chosen = np.sort(np.argsort(-lift, kind="stable")[:max_features])
-    chosen = chosen[lift[chosen] > 0]
-
-    table = np.zeros((len(is_toxic), len(chosen) + 1), dtype=np.float32)
-    table[:, -1] = 1
-    for row, features, densities in zip(table, rows["features"], rows["densities"], strict=True):
-        features = np.frombuffer(features.as_buffer(), np.int32)
-        keep = _member(features, chosen)
-        row[np.searchsorted(chosen, features[keep])] = np.frombuffer(densities.as_buffer(), np.float32)[keep]
-    toxic, rest = table[is_toxic], table[~is_toxic]
-
-    weights = np.zeros(table.shape[1])
+def _train(toxic: np.ndarray, rest: np.ndarray, prior: float, steps=400, rate=0.05, ridge=1e-4) -> np.ndarray:
+    n_toxic, n_rest = len(toxic), len(rest)
+    weights = np.zeros(toxic.shape[1])
     weights[-1] = -2
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
@@ -154,4 +167,4 @@ def _train(rows: pa.Table, is_toxic, prior, max_features, steps=400, rate=0.05,
         slope[:-1] += ridge * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(chosen, weights)
+    return weights
