@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Encoded words a task keeps; it starts anew beyond that.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 WORDS_AT_ONCE = 200_000
 
 
@@ -141,7 +141,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def run(arrays: pa.Array) -> pa.Array:
         spelled = vocabulary.spelled.__getitem__
-        texts = (b"".join(map(spelled, x.values.to_numpy())) if x.is_valid else None for x in arrays)
+        texts = (b"".join(map(spelled, x.values.to_numpy().tolist())) if x.is_valid else None for x in arrays)
         return pa.array([None if x is None else x.decode(errors="replace")[1:] for x in texts], pa.string())
 
     return run(ids)
