@@ -22,8 +22,10 @@ SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 agrees in no band once in some 40,000 times.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Texts of a band are all compared with each other up to this many, and else with one after another of them.
+#: Texts of a band are all compared with each other at once up to this many, and else in turns.
 SMALL_BAND = 8
+#: Longs of a text's parities: whether an odd number of its shingles fall on each bit.
+PARITIES = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,9 +104,9 @@ def _exponential(state: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches):
-    """Per text: a hash of all its shingles and counts, its bands, and the low halves of its shingles, sorted."""
+    """Per text: a hash of all its shingles and counts, its bands, its parities, and the low halves of its shingles, sorted."""
     for batch in batches:
-        content, bands, kept = [], [], []
+        content, bands, parities, kept = [], [], [], []
         for _, data, offsets in slices(batch["text"]):
             texts = len(offsets) - 1
             text, value, count = shingles(data, offsets)
@@ -116,17 +118,22 @@ def _sketch(batches):
             cuts = np.searchsorted(text, np.arange(texts))
             content.append(np.add.reduceat(mix(value + mix(count.astype(np.uint64))), cuts).astype(np.int64))
             low = (value & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            kept.extend(np.unique(low[a:b]).tobytes() for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True))
+            for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True):
+                own = np.unique(low[a:b])
+                odd = np.bincount(own % (64 * PARITIES), minlength=64 * PARITIES) % 2
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
+                kept.append(own.tobytes())
         if content:
-            ends = pa.array(np.arange(len(batch) + 1) * BANDS, pa.int32())
+            ends = np.arange(len(batch) + 1)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
                     pa.array(np.concatenate(content)),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(bands))),
+                    pa.ListArray.from_arrays(pa.array(ends * BANDS, pa.int32()), pa.array(np.concatenate(bands))),
+                    pa.ListArray.from_arrays(pa.array(ends * PARITIES, pa.int32()), pa.array(np.concatenate(parities))),
                     pa.array(kept, pa.binary()),
                 ],
-                ["id", "content", "bands", "shingles"],
+                ["id", "content", "bands", "parities", "shingles"],
             )
 
 
@@ -154,7 +161,7 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similarity: float =
 
     rows = docs.where(F.col(key).isNotNull())
     rows = rows.select(F.col(key).cast("long").alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
-    sketches = saved(rows.mapInArrow(_sketch, "id long, content long, bands array<long>, shingles binary"))
+    sketches = saved(rows.mapInArrow(_sketch, "id long, content long, bands array<long>, parities array<long>, shingles binary"))
     # From here on copies count once, as the one with the lowest key.
     texts = saved(sketches.groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
     entries = texts.select("id", F.explode("bands").alias("band"))
@@ -168,30 +175,42 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similarity: float =
         both = pairs.distinct().join(left, "a").join(right, "b")
         return both.where(F.arrow_udf(_jaccard, "double")("_left", "_right") >= similarity).select("a", "b")
 
-    small = entries.where(F.col("size") <= SMALL_BAND)
-    pairs = small.select("band", F.col("id").alias("a")).join(small.select("band", F.col("id").alias("b")), "band")
-    found = saved(links(pairs.where("a < b").select("a", "b").unionByName(_with_centres(entries, F.col("id"), 0))))
-    classes = saved(components(found))
-    turn = 1
+    # The order of a band's texts is random, but the same in all bands, so bands with the same texts repeat few pairs.
+    order = F.xxhash64("id")
+    place = F.when(F.col("size") > SMALL_BAND, (order / F.lit(2.0**64) + 0.5) * F.col("size")).otherwise(0.0)
+    parities = sketches.select("id", F.octet_length("shingles").alias("length"), *[F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES)])
+    waiting = entries.select("id", "band", order.alias("order"), place.alias("place")).join(parities, "id")
+    waiting = saved(waiting.withColumn("class", F.col("id")))
+    found, start, end = None, 0, 2
     while True:
-        # Large bands that still hold several classes: compare their texts with another one.
-        named = entries.where(F.col("size") > SMALL_BAND).join(classes.withColumnRenamed("node", "id"), "id", "left")
-        more = saved(links(_with_centres(named, F.coalesce("component", "id"), turn)))
-        if more.isEmpty():
-            break
-        found = found.unionByName(more)
+        # Each turn compares the texts at the next places with all later ones of other classes.
+        more = saved(links(_possible_pairs(waiting, start, end, similarity)))
+        found = more if found is None else found.unionByName(more)
         classes = saved(components(found))
-        turn += 1
+        named = waiting.drop("class").join(classes.select(F.col("node").alias("id"), F.col("component").alias("class")), "id", "left")
+        named = named.withColumn("class", F.coalesce("class", "id"))
+        # A band is done when all its texts have had their turn or are in one class.
+        still = named.groupBy("band").agg(F.max("place").alias("_last"), F.min("class").alias("_low"), F.max("class").alias("_high"))
+        still = still.where((F.col("_last") >= end) & (F.col("_low") != F.col("_high"))).select("band")
+        waiting = saved(named.join(still, "band", "left_semi"))
+        if waiting.isEmpty():
+            break
+        start, end = end, 4 * end
     merged = texts.select("content", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
     merged = merged.select("content", F.coalesce("component", "id").alias("class_id"))
     return sketches.select(F.col("id").alias(key), "content").join(merged, "content").select(key, "class_id")
 
 
-def _with_centres(entries: DataFrame, group: Column, turn: int) -> DataFrame:
-    """Pairs of each text in a large band with the text that the band's turn picks, unless both are in one group."""
-    large = entries.where(F.col("size") > SMALL_BAND).withColumn("_group", group)
-    # Every band picks for itself, and another text at every turn.
-    picked = F.min_by(F.struct("id", "_group"), F.xxhash64("id", "band", F.lit(turn)))
-    centres = large.groupBy("band").agg(picked.alias("_centre"), F.min("_group").alias("_low"), F.max("_group").alias("_high"))
-    both = large.join(centres.where("_low != _high").select("band", "_centre"), "band").where("_group != _centre._group")
-    return both.select(F.least("id", "_centre.id").alias("a"), F.greatest("id", "_centre.id").alias("b"))
+def _possible_pairs(entries: DataFrame, start: int, end: int, similarity: float) -> DataFrame:
+    """Pairs of each band's texts at places from ``start`` to before ``end`` with later ones, if they may be linked.
+
+    Left out are texts of one class, and those whose parities differ too often:
+    each such bit stands for a shingle that only one of the two texts has.
+    """
+    left, right = entries.alias("l"), entries.where((F.col("place") >= start) & (F.col("place") < end)).alias("r")
+    differ = sum((F.bit_count(F.col(f"l.p{i}").bitwiseXOR(F.col(f"r.p{i}"))) for i in range(PARITIES)), F.lit(0))
+    # Shingles have four bytes. The share is that of unlike shingles in both sets at the lowest similarity.
+    most = (F.col("l.length") + F.col("r.length")) / 4 * ((1 - similarity) / (1 + similarity)) + 1e-6
+    wanted = (F.col("l.band") == F.col("r.band")) & (F.col("r.order") < F.col("l.order")) & (F.col("l.class") != F.col("r.class"))
+    both = left.join(right, wanted & (differ <= most))
+    return both.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
