@@ -1,9 +1,9 @@
 """Groups of near-duplicate texts by ProbMinHash.
 
-A text is its five-word shingles, weighted by how often they occur. Each
-shingle arrives at random registers as a Poisson process whose rate is its
-weight; a register keeps its first arrival. Two texts share a register's
-arrival with the probability of their weighted (probability) Jaccard
+A text is the set of its five-word shingles. Each shingle arrives at random
+registers as a Poisson process whose rate is its weight; a register keeps its
+first arrival. All weights are equal, however often a shingle occurs, so two
+texts share a register's arrival with the probability of their sets' Jaccard
 similarity. Texts that agree in a whole band of registers are compared exactly.
 """
 
@@ -110,7 +110,7 @@ def _sketch(batches):
         for _, data, offsets in slices(batch["text"]):
             texts = len(offsets) - 1
             text, value, count = shingles(data, offsets)
-            arrived = first_arrivals(text, value, 1 + np.log(count), texts).reshape(texts, BANDS, BAND_REGISTERS)
+            arrived = first_arrivals(text, value, np.ones(len(text)), texts).reshape(texts, BANDS, BAND_REGISTERS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (texts, BANDS))
             for i in range(BAND_REGISTERS):
                 band = mix(band + arrived[:, :, i] + _STEP)
