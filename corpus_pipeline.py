@@ -32,9 +32,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of near-duplicates."""
-    first = near_duplicates(docs, "doc_id", F.col("text")).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each class of near-duplicates: that with the lowest id, or any if none has an id."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    # Written, so that the numbers stay the same however often they are read.
+    rows = spark.read.parquet(write_new(numbered, fresh_path(spark, "corpus", "rows")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_none"), "doc_id", "_row")).alias("_first")
+    classes = near_duplicates(rows, "_row", F.col("text")).join(rows.select("_row", "doc_id"), "_row")
+    kept = classes.groupBy("class_id").agg(first).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

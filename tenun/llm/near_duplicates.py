@@ -127,13 +127,14 @@ def _sketch(batches):
             ends = np.arange(len(batch) + 1)
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch["key"],
                     batch["id"],
                     pa.array(np.concatenate(content)),
                     pa.ListArray.from_arrays(pa.array(ends * BANDS, pa.int32()), pa.array(np.concatenate(bands))),
                     pa.ListArray.from_arrays(pa.array(ends * PARITIES, pa.int32()), pa.array(np.concatenate(parities))),
                     pa.array(kept, pa.binary()),
                 ],
-                ["id", "content", "bands", "parities", "shingles"],
+                ["key", "id", "content", "bands", "parities", "shingles"],
             )
 
 
@@ -147,23 +148,26 @@ def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def near_duplicates(docs: DataFrame, key: str, text: Column, similarity: float = 0.8) -> DataFrame:
-    """``key`` and ``class_id``, the lowest key of all texts linked to it, for every row with a key.
+    """``key`` and ``class_id``, the lowest key of all texts linked to it, for every row.
 
     Texts are linked if their sets of shingles have a Jaccard similarity of
     ``similarity`` or more; case and punctuation don't count. Links chain. Null
-    is an empty text, and empty texts are copies of each other. ``key`` is a
-    unique integer.
+    is an empty text, and empty texts are copies of each other. ``key`` is an
+    integer that may repeat or be null; ``class_id`` is null if no linked row has
+    a key.
     """
     spark = docs.sparkSession
 
     def saved(df: DataFrame) -> DataFrame:
         return spark.read.parquet(write_new(df, fresh_path(spark, "near_duplicates")))
 
-    rows = docs.where(F.col(key).isNotNull())
-    rows = rows.select(F.col(key).cast("long").alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
-    sketches = saved(rows.mapInArrow(_sketch, "id long, content long, bands array<long>, parities array<long>, shingles binary"))
-    # From here on copies count once, as the one with the lowest key.
-    texts = saved(sketches.groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
+    # Rows are told apart by numbers of their own, which are written with the sketches.
+    rows = docs.select(
+        F.col(key).cast("long").alias("key"), F.monotonically_increasing_id().alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text")
+    )
+    sketches = saved(rows.mapInArrow(_sketch, "key long, id long, content long, bands array<long>, parities array<long>, shingles binary"))
+    # From here on copies count once, as the one with the lowest number.
+    texts = saved(sketches.groupBy("content").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("bands").alias("bands")))
     entries = texts.select("id", F.explode("bands").alias("band"))
     sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     entries = saved(entries.join(sizes, "band"))
@@ -196,9 +200,11 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similarity: float =
         if waiting.isEmpty():
             break
         start, end = end, 4 * end
-    merged = texts.select("content", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
-    merged = merged.select("content", F.coalesce("component", "id").alias("class_id"))
-    return sketches.select(F.col("id").alias(key), "content").join(merged, "content").select(key, "class_id")
+    merged = texts.select("content", "id", "key").join(classes.withColumnRenamed("node", "id"), "id", "left")
+    merged = merged.select("content", "key", F.coalesce("component", "id").alias("class"))
+    lowest = merged.groupBy("class").agg(F.min("key").alias("class_id"))
+    merged = merged.join(lowest, "class").select("content", "class_id")
+    return sketches.select(F.col("key").alias(key), "content").join(merged, "content").select(key, "class_id")
 
 
 def _possible_pairs(entries: DataFrame, start: int, end: int, similarity: float) -> DataFrame:
