@@ -14,6 +14,7 @@ from tenun.llm.neighbours import nearest
 from tenun.llm.numbering import next_lower
 from tenun.llm.packing import pack_by_length
 from tenun.llm.pieces import decode, encode, load_vocabulary
+from tenun.llm.repeats import without_repeats
 from tenun.llm.secrets import KINDS, evidence_needed, find_secrets, spans_text
 from tenun.llm.sharding import assign_shards
 from tenun.llm.toxicity import fit_toxicity, toxicity
@@ -142,3 +143,15 @@ def document_pieces(spark: SparkSession, sf_dir: str, model_file: str | None = N
     encoded = _table(spark, sf_dir, "documents").select("doc_id", "text", encode(F.col("text"), vocabulary).alias("pieces"))
     same = F.col("text").eqNullSafe(decode(F.col("pieces"), vocabulary))
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("decodes"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes that stand anywhere else too, as sizes and a hash."""
+    found = without_repeats(_table(spark, sf_dir, "documents"), "doc_id", F.col("text"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
