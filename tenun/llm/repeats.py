@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from tenun.llm.suffixes import common_prefixes, suffix_array, words_at
+from tenun.llm.suffixes import share_prefixes, suffix_array, words_at
 from tenun.plans.output import fresh_path, write_new
 
 #: Bytes of text handled at once; a shard holds as many, or one longer text.
@@ -113,7 +113,7 @@ def _passages(shard: dict, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
 
         words = words_at(part)
         order = suffix_array(words)
-        kind = np.cumsum(common_prefixes(words, order, length) < length)
+        kind = np.cumsum(~share_prefixes(words, order, length))
         kinds = np.empty(len(part), dtype=np.int64)
         kinds[order] = kind
         _, example, kind = np.unique(kinds[local], return_index=True, return_inverse=True)

@@ -42,36 +42,30 @@ def suffix_array(words: np.ndarray) -> np.ndarray:
         covered *= 2
 
 
-def common_prefixes(words: np.ndarray, order: np.ndarray, limit: int, lane: int = 512) -> np.ndarray:
-    """How many bytes each entry of ``order`` shares with the one before it, counted up to ``limit``.
+def share_prefixes(words: np.ndarray, order: np.ndarray, length: int, lane: int = 64) -> np.ndarray:
+    """Whether each entry of ``order`` shares ``length`` bytes, eight or more, with the one before it.
 
     Kasai's rule: one position further on, at most one byte of the common
-    prefix is lost, so comparing goes on where it stopped. The text is walked in
-    lanes of ``lane`` positions, all at the same time.
+    prefix is lost, so comparing goes on where it stopped, eight bytes at a
+    time. The text is walked in lanes of ``lane`` positions, all together.
     """
     count = len(order)
     before = np.full(count, -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
-    shared = np.zeros(count, dtype=np.int64)
+    # No prefix may run over the end of the text.
+    before[np.maximum(before, np.arange(count)) > count - length] = -1
+    shares = np.zeros(count, dtype=bool)
     starts = np.arange(0, count, lane)
-    length = np.zeros(len(starts), dtype=np.int64)
+    known = np.zeros(len(starts), dtype=np.int64)
     for step in range(min(lane, count)):
-        starts = starts[starts + step < count]
-        at = starts + step
-        length = np.maximum(length[: len(at)] - 1, 0)
+        at = starts[starts + step < count] + step
         other = before[at]
-        length[other < 0] = 0
-        going = np.flatnonzero((other >= 0) & (length < limit))
+        known = np.where(other < 0, 0, np.maximum(known[: len(at)] - 1, 0))
+        going = np.flatnonzero(other >= 0)
         while len(going):
-            mine, theirs = at[going] + length[going], other[going] + length[going]
-            inside = np.maximum(mine, theirs) < count
-            going, mine, theirs = going[inside], mine[inside], theirs[inside]
-            differ = words[mine] ^ words[theirs]
-            # Bytes shared before the first that differs; the text's end leaves fewer.
-            same = np.full(len(going), _WORD)
-            for i in range(_WORD):
-                same -= differ >= np.uint64(1 << (8 * i))
-            length[going] += np.minimum(same, count - np.maximum(mine, theirs))
-            going = going[(same == _WORD) & (length[going] < limit)]
-        shared[at] = np.minimum(length, limit)
-    return shared[order]
+            offset = np.minimum(known[going], length - _WORD)
+            going = going[words[at[going] + offset] == words[other[going] + offset]]
+            known[going] = np.minimum(known[going] + _WORD, length)
+            going = going[known[going] < length]
+        shares[at] = known == length
+    return shares[order]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenun.llm import repeats
 from tenun.llm.repeats import without_repeats
-from tenun.llm.suffixes import common_prefixes, suffix_array, words_at
+from tenun.llm.suffixes import share_prefixes, suffix_array, words_at
 
 
 def plain(texts: list[str | None], length: int) -> list[tuple[int, list[tuple[int, int]], bytes]]:
@@ -47,13 +47,13 @@ def test_suffixes_are_sorted_and_share_what_they_should(seed):
     data, words = text.tobytes(), words_at(text)
     order = suffix_array(words).tolist()
     assert order == sorted(range(len(data)), key=lambda i: data[i:])
-    shared = common_prefixes(words, np.array(order), 40, lane=37)
-    for a, b, n in zip(order, order[1:], shared[1:]):
-        a, b = data[a : a + 40], data[b : b + 40]
-        assert n == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    for length in (8, 13, 40):
+        shared = share_prefixes(words, np.array(order), length, lane=37)
+        pairs = [(data[a : a + length], data[b : b + length]) for a, b in zip(order, order[1:])]
+        assert shared.tolist() == [False, *[a == b and len(a) == length for a, b in pairs]]
 
 
-@pytest.mark.parametrize("length,shard", [(40, 1 << 20), (40, 700), (97, 1500), (1, 500)])
+@pytest.mark.parametrize("length,shard", [(40, 1 << 20), (40, 700), (97, 1500), (8, 500)])
 def test_exactly_the_repeated_passages_go(spark, monkeypatch, length, shard):
     # Small shards and ranges, so that texts span pieces and copies lie in different shards.
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard)
