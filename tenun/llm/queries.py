@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenun.llm.fingerprints import as_text, likeness, middle_terms, with_fingerprint
+from tenun.llm.item_search import best_documents
 from tenun.llm.language import fit_languages, languages
 from tenun.llm.near_duplicates import near_duplicates
 from tenun.llm.neighbours import nearest
@@ -155,3 +156,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that resemble each benchmark item most, by shared terms."""
+    docs, items = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")
+    return best_documents(docs, "doc_id", F.col("text"), items, "item_id", F.col("text"))

@@ -1,11 +1,13 @@
 """Passages that occur more than once in a corpus, found to the byte and cut out.
 
 Texts are packed into shards of bounded size. Two equal passages choose the
-same seed, a short string inside them, wherever they stand, so only the
-surroundings of seeds that occur twice can repeat. Each shard sorts these by a
-suffix array; the prefixes that neighbours share tell which passages are equal.
-One of each kind is published as a fingerprint. The sorted fingerprints of all
-shards meet range by range, where binary search tells which shards share them.
+same seed, a short string inside them, wherever they stand, so only stretches of
+passages whose seed occurs twice can repeat. Where a stretch has an equal copy
+elsewhere, all its passages repeat; what is left lies around the places where
+copies begin to differ. Each shard sorts these by a suffix array; the prefixes
+that neighbours share tell which passages are equal. One of each kind is
+published as a fingerprint. The sorted fingerprints of all shards meet range by
+range, where binary search tells which shards share them.
 """
 
 from __future__ import annotations
@@ -65,57 +67,91 @@ def _pieces(text: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[i
         yield first, piece, ends[np.searchsorted(ends, at, side="right")] >= at + length
 
 
-def _seeds(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of passages with the same seed, as starts and seeds, and the seeds that stand here twice.
+class Stretches:
+    """Neighbouring passages of a shard that share a seed: where each stretch starts, its seed and a hash of all its text.
 
-    A passage's seed is the lowest hash among its strings of half its length. 0 marks no passage.
+    A passage's seed is the lowest hash among its strings of half its length.
     """
-    width = max(1, length // 2)
-    starts, seeds, places, values = [], [], [], []
-    for first, piece, whole in _pieces(text, ends, length):
-        value = _hashes(piece, width)
-        seed = np.where(whole, _sliding(value, length - width + 1, np.minimum), np.uint64(0))
-        change = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
-        starts.append(first + change)
-        seeds.append(seed[change])
-        edge = np.zeros(length - width, dtype=np.uint64)
-        chosen = value == _sliding(np.concatenate([edge, seed, edge]), length - width + 1, np.maximum)
-        places.append(first + np.flatnonzero(chosen))
-        values.append(value[chosen])
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    # The last bytes of a piece are seen again in the next one.
-    _, once = np.unique(np.concatenate(places), return_index=True)
-    known, counts = np.unique(np.concatenate(values)[once], return_counts=True)
-    return np.concatenate(starts), np.concatenate(seeds), known[counts > 1]
-
-
-def _passages(shard: dict, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each piece of a shard: starts of the passages that may repeat, the kind of each, and the kinds' sorted fingerprints."""
+
+    def __init__(self, starts: np.ndarray, sizes: np.ndarray, seeds: np.ndarray, covers: np.ndarray):
+        self.starts, self.sizes, self.seeds, self.covers = starts, sizes, seeds, covers
+
+    @classmethod
+    def read(cls, shard: dict) -> Stretches:
+        return cls(*(np.frombuffer(shard[name], dtype=np.int64) for name in ("starts", "sizes", "seeds", "covers")))
+
+    @classmethod
+    def find(cls, text: bytes, ends: np.ndarray, length: int) -> tuple[Stretches, np.ndarray]:
+        """The stretches of a text, and the seeds that stand in it twice."""
+        width = max(1, length // 2)
+        empty = np.zeros(0, dtype=np.uint64)
+        starts, sizes, seeds, places, values = [empty], [empty], [empty], [empty], [empty]
+        for first, piece, whole in _pieces(np.frombuffer(text, dtype=np.uint8), ends, length):
+            value = _hashes(piece, width)
+            seed = np.where(whole, _sliding(value, length - width + 1, np.minimum), np.uint64(0))
+            change = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+            starts.append(first + change)
+            sizes.append(np.diff(np.append(change, len(seed))))
+            seeds.append(seed[change])
+            edge = np.zeros(length - width, dtype=np.uint64)
+            chosen = value == _sliding(np.concatenate([edge, seed, edge]), length - width + 1, np.maximum)
+            places.append(first + np.flatnonzero(chosen))
+            values.append(value[chosen])
+        seeds = np.concatenate(seeds)
+        real = seeds != 0  # 0 stands where a text ends too soon
+        starts, sizes = (np.concatenate(c).astype(np.int64)[real] for c in (starts, sizes))
+        spans = zip(starts.tolist(), (starts + sizes + length - 1).tolist())
+        covers = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in spans], dtype=np.uint64)
+        # The last bytes of a piece are seen again in the next one.
+        _, once = np.unique(np.concatenate(places), return_index=True)
+        known, counts = np.unique(np.concatenate(values)[once], return_counts=True)
+        return cls(starts, sizes, seeds[real].view(np.int64), covers.view(np.int64)), known[counts > 1].view(np.int64)
+
+    def named(self, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each seed once, the text around it, and whether that differs or repeats inside."""
+        order = np.lexsort((self.covers, self.seeds))
+        seeds, covers = self.seeds[order], self.covers[order]
+        first = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1])[: len(seeds)])
+        last = np.append(first[1:], len(seeds))[: len(first)] - 1
+        # A seed that stands twice in a single stretch: its passages may repeat within it.
+        loops = np.isin(seeds[first], twice) & (first == last)
+        return seeds[first], covers[first], (covers[first] != covers[last]) | loops
+
+    def resolve(self, shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Which stretches repeat as a whole, and which must be searched passage by passage."""
+        listed = {name: np.array(shard[name] or [], dtype=np.int64) for name in ("alike", "mixed", "leading", "led")}
+        order = np.lexsort((self.covers, self.seeds))
+        same = (self.seeds[order[1:]] == self.seeds[order[:-1]]) & (self.covers[order[1:]] == self.covers[order[:-1]])
+        later, again = np.zeros(len(order), dtype=bool), np.zeros(len(order), dtype=bool)
+        later[order[1:]] = same
+        again[order[:-1]] = same
+        led = np.isin(self.covers, listed["led"])
+        whole = later | again | led | np.isin(self.covers, listed["leading"]) | np.isin(self.seeds, listed["alike"])
+        # Of equal stretches one is searched, for the sake of others that share only a part of it.
+        return whole, np.isin(self.seeds, listed["mixed"]) & ~later & ~led
+
+
+def _passages(shard: dict, found: Stretches, searched: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each piece of a shard: starts of the searched passages, the kind of each, and the kinds' sorted fingerprints."""
     text = np.frombuffer(shard["text"], dtype=np.uint8)
-    first = np.frombuffer(shard["starts"], dtype=np.int64)
-    seeds = np.array(shard["seeds"], dtype=np.int64)
-    hit = np.flatnonzero((seeds != 0) & np.isin(seeds, np.array(shard["repeated"] or [], dtype=np.int64)))
-    last = np.append(first[1:], len(text))[hit]
+    first, last = found.starts[searched], (found.starts + found.sizes)[searched]
     # A stretch never runs over the end of a piece, so neither does a group of them.
-    for piece in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(first[hit] // SHARD_BYTES)) + 1):
+    for piece in np.split(np.arange(len(first)), np.flatnonzero(np.diff(first // SHARD_BYTES)) + 1):
         if not len(piece):
             continue
-        starts = np.concatenate([np.arange(a, b) for a, b in zip(first[hit[piece]], last[piece])])
-        starts = starts[starts <= len(text) - length]
+        starts = np.concatenate([np.arange(a, b) for a, b in zip(first[piece], last[piece])])
         # Only the bytes of these passages are sorted; gaps between them are left out.
         breaks = np.flatnonzero(np.diff(starts) >= length) + 1
-        spans = [(g[0], g[-1] + length) for g in np.split(starts, breaks)]
-        part = np.concatenate([text[a:b] for a, b in spans])
-        sizes = np.array([b - a for a, b in spans])
-        shift = np.array([a for a, _ in spans]) - np.cumsum(np.append(0, sizes[:-1]))
-        local = starts - np.repeat(shift, np.diff(np.concatenate([[0], breaks, [len(starts)]])))
+        groups = np.split(starts, breaks)
+        sizes = np.array([g[-1] + length - g[0] for g in groups])
+        part = np.concatenate([text[g[0] : g[-1] + length] for g in groups])
+        shift = np.array([g[0] for g in groups]) - np.cumsum(np.append(0, sizes[:-1]))
+        local = starts - np.repeat(shift, [len(g) for g in groups])
 
         words = words_at(part)
         order = suffix_array(words)
-        kind = np.cumsum(~share_prefixes(words, order, length))
         kinds = np.empty(len(part), dtype=np.int64)
-        kinds[order] = kind
+        kinds[order] = np.cumsum(~share_prefixes(words, order, length))
         _, example, kind = np.unique(kinds[local], return_index=True, return_inverse=True)
         data = part.tobytes()
         prints = np.frombuffer(
@@ -147,17 +183,15 @@ def _pack(length: int, id_type: pa.DataType):
     def shard(number: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
         data = b"".join(texts)
         ends = np.cumsum([len(t) for t in texts])
-        starts, seeds, twice = _seeds(np.frombuffer(data, dtype=np.uint8), ends, length)
-        columns = {
-            "shard": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
-            "ids": pa.array([ids], pa.list_(id_type)),
-            "ends": pa.array([ends.tolist()], pa.list_(pa.int64())),
-            "text": pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary()),
-            "starts": pa.array([starts.tobytes()], pa.binary()),
-            "seeds": pa.array([seeds.view(np.int64)], pa.list_(pa.int64())),
-            "twice": pa.array([twice.view(np.int64)], pa.list_(pa.int64())),
-        }
-        return pa.RecordBatch.from_pydict(columns)
+        found, twice = Stretches.find(data, ends, length)
+        numbers = [found.starts, found.sizes, found.seeds, found.covers, twice]
+        columns = [
+            pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
+            pa.array([ids], pa.list_(id_type)),
+            pa.array([ends.tolist()], pa.list_(pa.int64())),
+            *(pa.array([c], pa.binary()) for c in [pa.compress(data, "zstd", asbytes=True), *(n.tobytes() for n in numbers)]),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "ids", "ends", "text", "starts", "sizes", "seeds", "covers", "twice"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, ids, texts = 0, 0, [], []
@@ -182,12 +216,31 @@ def _opened(rows: Iterator[dict]) -> Iterator[dict]:
         yield row | {"text": pa.decompress(row["text"], size, "zstd", asbytes=True) if size else b""}
 
 
+def _name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards to their seeds, with the text around each; null if that differs within the shard."""
+    for shard in _rows(batches):
+        seeds, covers, mixed = Stretches.read(shard).named(np.frombuffer(shard["twice"], dtype=np.int64))
+        columns = [pa.array(np.full(len(seeds), shard["shard"])), pa.array(seeds), pa.array(covers, mask=mixed)]
+        yield pa.RecordBatch.from_arrays(columns, ["shard", "seed", "cover"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards to their different stretches around mixed seeds."""
+    for shard in _rows(batches):
+        found = Stretches.read(shard)
+        hit = np.isin(found.seeds, np.array(shard["mixed"] or [], dtype=np.int64))
+        pairs = np.unique(np.stack([found.seeds[hit], found.covers[hit]]), axis=1)
+        columns = [pa.array(np.full(pairs.shape[1], shard["shard"])), pa.array(pairs[0]), pa.array(pairs[1])]
+        yield pa.RecordBatch.from_arrays(columns, ["shard", "seed", "cover"])
+
+
 def _publish(length: int, ranges: int):
     """Shards to their fingerprints, cut into ranges."""
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _opened(r for r in _rows(batches) if r["repeated"]):
-            for piece, (_, _, prints) in enumerate(_passages(shard, length)):
+        for shard in _opened(r for r in _rows(batches) if r["mixed"]):
+            found = Stretches.read(shard)
+            for piece, (_, _, prints) in enumerate(_passages(shard, found, found.resolve(shard)[1], length)):
                 border = _borders(prints, ranges)
                 filled = np.flatnonzero(np.diff(border))
                 yield pa.RecordBatch.from_pydict({
@@ -212,26 +265,35 @@ def _merge(table: pa.Table) -> pa.Table:
 def _cut(length: int, ranges: int, id_type: pa.DataType):
     """Shards and their shared fingerprints to one row for each text."""
 
-    def repeated(shard: dict) -> np.ndarray:
+    def repeated(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of repeated passages start and end."""
         bits = {(row["piece"], row["range"]): row["bits"] for row in shard["shared"] or []}
-        found = [np.zeros(0, dtype=np.int64)]
-        for piece, (starts, kind, prints) in enumerate(_passages(shard, length)):
+        found = Stretches.read(shard)
+        whole, searched = found.resolve(shard)
+        first, last = [found.starts[whole]], [(found.starts + found.sizes)[whole]]
+        for piece, (starts, kind, prints) in enumerate(_passages(shard, found, searched, length)):
             border = _borders(prints, ranges)
             again = np.bincount(kind, minlength=len(prints)) > 1
             for i in np.flatnonzero(np.diff(border)):
                 size = border[i + 1] - border[i]
                 flags = np.unpackbits(np.frombuffer(bits[piece, i], dtype=np.uint8), count=size)
                 again[border[i] : border[i + 1]] |= flags.astype(bool)
-            found.append(starts[again[kind]])
-        return np.concatenate(found)
+            starts = starts[again[kind]]
+            new = np.append(True, np.diff(starts) > 1)[: len(starts)]
+            first.append(starts[new])
+            last.append(starts[np.append(new[1:], True)[: len(starts)]] + 1)
+        first, last = np.concatenate(first), np.concatenate(last) + length - 1
+        order = np.argsort(first)
+        return first[order], last[order]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _opened(_rows(batches)):
             text, ends = shard["text"], np.array(shard["ends"])
-            at = np.sort(repeated(shard)) if shard["repeated"] else np.zeros(0, dtype=np.int64)
-            owner = np.searchsorted(ends, at, side="right")
-            new = np.flatnonzero(np.append(True, (np.diff(at) > length) | (np.diff(owner) > 0))[: len(at)])
-            first, last = at[new], np.append(at[new[1:] - 1], at[-1:]) + length
+            first, last = repeated(shard)
+            owner = np.searchsorted(ends, first, side="right")
+            last = np.maximum.accumulate(last)
+            new = np.flatnonzero(np.append(True, (first[1:] > last[:-1]) | (np.diff(owner) > 0))[: len(first)])
+            first, last = first[new], last[np.append(new[1:] - 1, len(last) - 1)[: len(new)]]
             border = np.searchsorted(owner[new], np.arange(len(ends) + 1))
             rows = {"id": shard["ids"], "n_bytes": [], "spans": [], "kept": []}
             for i, (begin, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
@@ -247,6 +309,10 @@ def _cut(length: int, ranges: int, id_type: pa.DataType):
     return cut
 
 
+def _listed(condition: str, value: str, name: str) -> Column:
+    return F.collect_list(F.when(F.expr(condition), F.col(value))).alias(name)
+
+
 def without_repeats(df: DataFrame, key: str, text: Column, length: int = 400) -> DataFrame:
     """Cut every passage of ``length`` bytes out of ``text`` that starts anywhere else too, in any row.
 
@@ -264,19 +330,32 @@ def without_repeats(df: DataFrame, key: str, text: Column, length: int = 400) ->
     spark, kind = df.sparkSession, df.schema[key].dataType
     id_type = to_arrow_type(kind)
     packed = StructType([StructField("shard", LongType()), StructField("ids", ArrayType(kind))])
-    for name in ("ends", "text", "starts", "seeds", "twice"):
-        packed = packed.add(name, BinaryType() if name in ("text", "starts") else ArrayType(LongType()))
+    packed = packed.add("ends", ArrayType(LongType()))
+    for name in ("text", "starts", "sizes", "seeds", "covers", "twice"):
+        packed = packed.add(name, BinaryType())
     shards = df.select(F.col(key).alias("id"), text.cast("string").alias("text")).mapInArrow(_pack(length, id_type), packed)
     # Written, so that a shard holds the same texts whenever it is read.
     shards = spark.read.schema(packed).parquet(write_new(shards, fresh_path(spark, "corpus", "shards")))
     size = shards.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     ranges = -(-size // RANGE_BYTES) or 1
 
-    # A shard names each seed once, and once more if it stands there twice.
-    named = shards.select("shard", F.explode(F.concat(F.array_distinct("seeds"), "twice")).alias("seed")).where("seed != 0")
-    again = named.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("seed"))).where("times > 1")
-    again = again.groupBy("shard").agg(F.sort_array(F.collect_set("seed")).alias("repeated"))
-    marked = shards.drop("twice").join(again, "shard", "left")
+    # Each shard names a seed once, so that none fills a task, however common it is.
+    same_seed = Window.partitionBy("seed")
+    mixed = (F.count("cover").over(same_seed) < F.count(F.lit(1)).over(same_seed)) | (
+        F.min("cover").over(same_seed) != F.max("cover").over(same_seed)
+    )
+    numbers = ["shard", "starts", "sizes", "seeds", "covers"]
+    seeds = shards.select(*numbers, "twice").mapInArrow(_name, "shard long, seed long, cover long")
+    seeds = seeds.withColumns({"mixed": F.coalesce(mixed, F.lit(True)), "times": F.count(F.lit(1)).over(same_seed)})
+    seeds = seeds.where("mixed or times > 1").groupBy("shard").agg(_listed("mixed", "seed", "mixed"), _listed("not mixed", "seed", "alike"))
+    seeds = spark.read.parquet(write_new(seeds, fresh_path(spark, "corpus", "seeds")))
+
+    same_cover = Window.partitionBy("seed", "cover")
+    covers = shards.select(*numbers).join(seeds.select("shard", "mixed"), "shard").mapInArrow(_compare, "shard long, seed long, cover long")
+    covers = covers.withColumns({"leads": F.min("shard").over(same_cover) == F.col("shard"), "times": F.count(F.lit(1)).over(same_cover)})
+    covers = covers.where("times > 1").groupBy("shard").agg(_listed("leads", "cover", "leading"), _listed("not leads", "cover", "led"))
+    marks = seeds.join(covers, "shard", "left")
+    marked = shards.drop("twice").join(spark.read.parquet(write_new(marks, fresh_path(spark, "corpus", "marks"))), "shard", "left")
 
     runs = marked.mapInArrow(_publish(length, ranges), "range long, shard long, piece long, prints binary")
     shared = runs.groupBy("range").applyInArrow(_merge, "range long, shard long, piece long, bits binary")
