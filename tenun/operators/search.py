@@ -8,13 +8,19 @@ an empty query keeps every row unless stated otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenun.functions.text import WHITESPACE, any_contains, contains_text, is_value, norm, trimmed
 from tenun.operators.contracts import with_customer
 
+#: Rows that one task may sort to find a page among them.
+SORTED_ROWS = 100_000
+#: Ranges of keys that are counted at once.
+KEY_RANGES = 1000
+
 
 def search(df: DataFrame, columns: Sequence[str], q: str) -> DataFrame:
     return df.filter(any_contains(list(columns), q))
@@ -83,23 +89,60 @@ def lines_of(lines: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lines.join(ids, lines[key] == ids["_parent"], "left_semi")
 
 
-def page(df: DataFrame, order: Sequence[str | Column], number: int, size: int = 10) -> DataFrame:
-    """One page of ``df`` in ``order`` (which must end with a unique key).
+@dataclass(frozen=True)
+class Page:
+    """The keys on one page of a list, in order, and where the page stands in it."""
+
+    keys: list[int]
+    first: int
+    total_rows: int
+    pages: int
+    number: int
+
+    def rows(self, df: DataFrame, key: str = "id") -> DataFrame:
+        """The rows of ``df`` on this page, with ``row_no``, ``total_rows``, ``pages`` and ``page``."""
+        if not self.keys:
+            shown, place = df.limit(0), F.lit(0)
+        else:
+            shown, place = df.filter(F.col(key).isin(self.keys)), F.array_position(F.array(*map(F.lit, self.keys)), F.col(key))
+        numbers = {"row_no": place + self.first, "total_rows": F.lit(self.total_rows), "pages": F.lit(self.pages), "page": F.lit(self.number)}
+        return shown.withColumns({name: value.cast("long") for name, value in numbers.items()})
+
+
+def find_page(df: DataFrame, key: str, number: int, size: int = 10, descending: bool = True) -> Page:
+    """Find one page of ``df`` ordered by ``key``, a whole number that no two rows share.
 
-    Adds ``row_no``, ``total_rows``, ``pages`` and the served ``page``; the page
-    number is clamped to ``1..pages``. Spark sorts and skips the rows before the
-    page; only the page's own rows are numbered.
+    The page number is clamped to the pages there are. The key that the page
+    starts with is sought by counting rows per range of keys, then within the
+    range that holds it, until few enough are left to sort. The page is the top
+    of what follows, so the last page costs no more than the second.
     """
-    total = df.count()
+    total, low, high = df.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
     pages = max(1, -(-total // size))
     served = min(max(1, int(number)), pages)
-    first = (served - 1) * size
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    shown = df.orderBy(*order_cols).offset(first).limit(size)
-    place = F.row_number().over(Window.orderBy(*order_cols)).cast("long")
-    return shown.withColumn("row_no", place + first).withColumn("total_rows", F.lit(total).cast("long")).withColumn(
-        "pages", F.lit(pages).cast("long")
-    ).withColumn("page", F.lit(served).cast("long"))
+    order = F.col(key).desc() if descending else F.col(key).asc()
+    keys, rows, skip = df.select(key), total, (served - 1) * size
+    following = keys
+    if skip:
+        while rows > SORTED_ROWS:
+            step = -(-(high - low + 1) // KEY_RANGES)
+            place = F.floor((F.lit(high) - F.col(key) if descending else F.col(key) - F.lit(low)) / step)
+            inside = keys.filter(F.col(key).between(low, high))
+            for at, rows in sorted(inside.groupBy(place).agg(F.count(F.lit(1))).collect()):
+                if rows > skip:
+                    break
+                skip -= rows
+            start, end = at * step, (at + 1) * step - 1
+            low, high = (max(low, high - end), high - start) if descending else (low + start, min(high, low + end))
+        first = keys.filter(F.col(key).between(low, high)).orderBy(order).offset(skip).first()[0]
+        following = keys.filter(F.col(key) <= first if descending else F.col(key) >= first)
+    shown = [row[0] for row in following.orderBy(order).limit(size).collect()]
+    return Page(shown, (served - 1) * size, total, pages, served)
+
+
+def page(df: DataFrame, key: str, number: int, size: int = 10, descending: bool = True) -> DataFrame:
+    """The rows of one page of ``df`` by ``key``, in order; see :func:`find_page`."""
+    return find_page(df, key, number, size, descending).rows(df, key).orderBy("row_no")
 
 
 def with_spare_group(parts: DataFrame, groups: DataFrame | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ totals AS (
   SELECT i.id AS invoice_id, coalesce(s.sub, 0)::DECIMAL(38,8) AS subtotal,
          coalesce(i.ppn_percent, 11)::DECIMAL(5,2) AS ppn,
          (coalesce(s.sub, 0)::DECIMAL(30,8) * coalesce(i.ppn_percent, 11)::DECIMAL(5,2)
-            / 100)::DECIMAL(38,12) AS vat
+            * 0.01::DECIMAL(3,2))::DECIMAL(38,12) AS vat
   FROM invoices i
   LEFT JOIN (SELECT invoice_id, sum(stotal_usd) AS sub FROM invoice_lines GROUP BY invoice_id) s
     ON s.invoice_id = i.id)

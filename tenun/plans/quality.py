@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tenun.operators import changes as cops
 from tenun.operators import quality as ops
+from tenun.operators.typing import with_types
 from tenun.plans.output import fresh_path
 from tenun.plans.sqltext import reference_sql
-from tenun.sources.schemas import TABLES
+from tenun.sources.schemas import INVOICE_FORM_TYPES, SCHEMAS, TABLES
 from tenun.sources.tables import Tables
 
 
@@ -219,3 +221,49 @@ def ingest_exports(spark: SparkSession, folder: str, fmt: str = "parquet") -> Da
         ops.clean_text_columns(raw).write.mode("errorifexists").parquet(target)
         report.append((name, int(seen.get["rows"]), spark.read.parquet(target).count()))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint")
+
+
+def read_checked(spark: SparkSession, name: str, path: str, fmt: str = "json") -> DataFrame:
+    """An export whose numbers and dates may be sent as text, typed as declared, with ``failed`` for what could not be read.
+
+    Every plain field is read as text first, so ``"7"`` is an id like ``7`` and
+    ``"x7"`` is reported. Nested fields are read with their declared types.
+    """
+    types = {f.name: f.dataType for f in SCHEMAS[name] if not isinstance(f.dataType, ArrayType)}
+    as_text = StructType([StructField(f.name, StringType() if f.name in types else f.dataType) for f in SCHEMAS[name]])
+    return with_types(spark.read.schema(as_text).format(fmt).load(path), types)
+
+
+def type_invoice_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted invoice forms, all text, as typed columns with the form's defaults; ``failed`` keeps what could not be read."""
+    defaults = {"currency": "USD", "ppn_percent": 11, "invoice_date": F.to_date("submitted_at")}
+    typed = with_types(Tables(spark, folder).invoice_forms, INVOICE_FORM_TYPES, defaults)
+    return typed.select(
+        "id", "invoice_no", "customer_id", "currency", "invoice_date", "rate_day", "ppn_percent", "lc_no", "vessel", "contracts",
+        "submitted_at", "failed",
+    )
+
+
+def _typed_sql(name: str, kind: str, pattern: str) -> str:
+    return f"CASE WHEN regexp_full_match({name}, '{pattern}') THEN TRY_CAST({name} AS {kind}) END"
+
+
+_FORM_READS = {
+    "customer_id": _typed_sql("customer_id", "BIGINT", "-?[0-9]+"),
+    "invoice_date": _typed_sql("invoice_date", "DATE", "[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+    "rate_day": _typed_sql("rate_day", "DATE", "[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+    "ppn_percent": _typed_sql("ppn_percent", "DECIMAL(5,2)", "-?[0-9]+([.][0-9]{1,2}0*)?"),
+}
+
+TYPE_INVOICE_FORMS_SQL = reference_sql(f"""
+WITH forms AS (
+  SELECT id, contracts, submitted_at, currency IS NULL AS no_currency, ppn_percent IS NULL AS no_ppn, invoice_date IS NULL AS no_date,
+         {", ".join(f"{_norm_sql(c)} AS {c}" for c in ["invoice_no", "customer_id", "currency", "invoice_date", "rate_day", "ppn_percent", "lc_no", "vessel"])}
+  FROM invoice_forms)
+SELECT id, invoice_no, {_FORM_READS["customer_id"]} AS customer_id, CASE WHEN no_currency THEN 'USD' ELSE currency END AS currency,
+       CASE WHEN no_date THEN submitted_at::DATE ELSE {_FORM_READS["invoice_date"]} END AS invoice_date, {_FORM_READS["rate_day"]} AS rate_day,
+       CASE WHEN no_ppn THEN 11 ELSE {_FORM_READS["ppn_percent"]} END::DECIMAL(5,2) AS ppn_percent, lc_no, vessel, contracts, submitted_at,
+       list_filter([{", ".join(f"CASE WHEN {c} IS NOT NULL AND {read} IS NULL THEN {{'column': '{c}', 'text': {c}}} END" for c, read in _FORM_READS.items())}],
+                   lambda f: f IS NOT NULL) AS failed
+FROM forms
+""")

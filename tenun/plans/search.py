@@ -150,7 +150,7 @@ def register_page(spark: SparkSession, folder: str, page: int = 1, size: int = 1
     t = Tables(spark, folder)
     heads = t.contracts.select("id", "contract_no", "customer_id", "status")
     # Cut the page first; names are joined onto its rows only.
-    paged = with_customer(ops.page(heads, [F.col("id").desc()], page, size), t.customers)
+    paged = with_customer(ops.page(heads, "id", page, size), t.customers)
     return paged.select(
         "row_no", "id", "contract_no", "customer_name", "status", "total_rows", "pages", "page"
     )
@@ -194,7 +194,7 @@ def spare_part_page(spark: SparkSession, folder: str, q: str = "", group: str |
     found = ops.search_spare_parts(t.spare_parts, q, group).select(
         "id", "kode_barang", "nama_barang", "kode_grup", "grup", "quantity"
     )
-    paged = ops.page(found, [F.col("id").desc()], page, size)
+    paged = ops.page(found, "id", page, size)
     return paged.select(
         "row_no", "id", "kode_barang", "nama_barang", "kode_grup", "grup", "quantity",
         "total_rows", "pages", "page",
@@ -215,7 +215,7 @@ def customer_page(spark: SparkSession, folder: str, q: str = "", page: int = 1,
     """One page of the customer list (optionally searched), newest id first."""
     t = Tables(spark, folder)
     found = ops.search_customers(t.customers, q).select("id", "name", "address", "phone", "email")
-    paged = ops.page(found, [F.col("id").desc()], page, size)
+    paged = ops.page(found, "id", page, size)
     return paged.select("row_no", "id", "name", "address", "phone", "email", "total_rows", "pages", "page")
 
 
@@ -231,7 +231,7 @@ FROM r, n WHERE r.row_no <= 10
 def rate_history_page(spark: SparkSession, folder: str, page: int = 1, size: int = 10) -> DataFrame:
     """One page of the quote history, newest first, with spread and the latest flagged."""
     history = rate_history(Tables(spark, folder).rates)
-    paged = ops.page(history, ["position"], page, size)
+    paged = ops.page(history, "position", page, size, descending=False)
     return paged.select(
         "row_no", "position", "id", "created_at", "sell_rate", "buy_rate", "spread", "is_latest",
         "total_rows", "pages", "page",

@@ -103,3 +103,16 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 TABLES = tuple(SCHEMAS)
+
+# Submitted entry forms: not yet documents, and text in every field the user types into.
+SCHEMAS["invoice_forms"] = _schema(
+    ("id", ID), ("invoice_no", TEXT), ("customer_id", TEXT), ("currency", TEXT), ("invoice_date", TEXT),
+    ("rate_day", TEXT), ("ppn_percent", TEXT), ("contracts", ArrayType(ID, True)), ("lc_no", TEXT),
+    ("vessel", TEXT), ("submitted_at", TS),
+)
+
+# What the text fields of an invoice form stand for.
+INVOICE_FORM_TYPES = {
+    "invoice_no": TEXT, "customer_id": ID, "currency": TEXT, "invoice_date": DATE, "rate_day": DATE, "ppn_percent": PCT,
+    "lc_no": TEXT, "vessel": TEXT,
+}

@@ -8,19 +8,17 @@ from decimal import Decimal
 
 import duckdb
 
-from tenun.sources.schemas import TABLES
+from tenun.sources.schemas import SCHEMAS
 
 
 def duck(folder: str):
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
 def _norm(value):
-    if isinstance(value, Decimal):
-        return float(value)
     if isinstance(value, float):
         return value
     if hasattr(value, "asDict"):
@@ -35,6 +33,7 @@ def _norm(value):
 
 
 def _same(a, b) -> bool:
+    """Equal values; only binary floating point may differ in the last digits, decimals must not."""
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b

@@ -187,11 +187,11 @@ def test_search_is_literal(spark):
 
 def test_page_clamps_deep_pages(spark):
     df = spark.range(1, 26).withColumnRenamed("id", "id")
-    last = search.page(df, [F.col("id").desc()], 10**9, 10).collect()
+    last = search.page(df, "id", 10**9, 10).collect()
     assert [(r.row_no, r.id, r.pages, r.page) for r in last] == [
         (21, 5, 3, 3), (22, 4, 3, 3), (23, 3, 3, 3), (24, 2, 3, 3), (25, 1, 3, 3)
     ]
-    assert search.page(df.limit(0), ["id"], 1).count() == 0
+    assert search.page(df.limit(0), "id", 1).count() == 0
 
 
 def test_validation_first_failure_and_split(spark):

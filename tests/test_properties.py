@@ -48,7 +48,7 @@ def test_pages_partition_the_input(spark):
     df = spark.range(1, 38)
     seen = []
     for number in range(1, 5):
-        seen += [r.id for r in search.page(df, [F.col("id").desc()], number, 10).collect()]
+        seen += [r.id for r in search.page(df, "id", number, 10).collect()]
     assert sorted(seen) == list(range(1, 38)) and len(seen) == len(set(seen))
 
 

@@ -115,7 +115,7 @@ def test_day_quote_change_and_paging(spark):
     daily = {r.day: r.sell_rate for r in rates.daily_rates(quotes).collect()}
     assert daily[dt.date(2026, 8, 5)] == D("15450.00") and dt.date(2026, 8, 4) not in daily
     assert rates.latest_rate(quotes).first().change == D("-50.00")
-    page = search.page(spark.range(1, 24), [F.col("id")], 9, 10).collect()
+    page = search.page(spark.range(1, 24), "id", 9, 10, descending=False).collect()
     assert [r.row_no for r in page] == [21, 22, 23] and page[0].page == 3
 
 
