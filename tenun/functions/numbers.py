@@ -37,6 +37,11 @@ def round_half_up(c: str | Column, places: int, out: DecimalType | None = None)
     return rounded
 
 
+def divided(a: Column, b: Column) -> Column:
+    """How often the whole number ``b``, above 0, goes into ``a``, 0 or more; exact for decimals of any size."""
+    return (a - F.pmod(a, b)) / b
+
+
 def ratio_percent(part: str | Column, whole: str | Column) -> Column:
     """``100 * part / whole`` rounded half up to a whole number, exactly.
 

@@ -10,10 +10,13 @@ contract's rows are combined map-side and never pile up in one join task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tenun.functions.numbers import divided
 from tenun.functions.text import number_key, trimmed
 
 METRES = DecimalType(22, 2)
@@ -181,3 +184,29 @@ def inspection_history(contracts: DataFrame, inspections: DataFrame) -> DataFram
     keys = _contract_keys(contracts)
     joined = keys.join(lots, keys["_key"] == lots["_ikey"], "inner")
     return joined.select("contract_id", "no_lot", "total_pcs", "total_panjang", "pieces")
+
+
+def production_yield(batches: DataFrame, inspections: DataFrame, c_allowance: str = "0.05") -> DataFrame:
+    """Per contract number: greige metres, inspected metres by grade, yield, and grade C beyond the allowance.
+
+    Both tables are summed to one row for each number before they meet.
+    """
+    cloth = batches.groupBy(number_key("contract_no").alias("contract_no")).agg(F.sum("panjang_greige").alias("greige_meter"))
+    pieces = unique_pieces(inspections.select("id", "contract_no", "panjang", "grade"))
+    grade = grade_class(F.col("grade"))
+    classes = {"a_meter": "A", "b_meter": "B", "c_meter": "C", "other_meter": "other"}
+    graded = pieces.groupBy(number_key("contract_no").alias("contract_no")).agg(
+        F.sum("panjang").alias("inspected_meter"), *[F.sum(F.when(grade == value, F.col("panjang"))).alias(name) for name, value in classes.items()]
+    )
+    names = ["greige_meter", "inspected_meter", *classes]
+    both = cloth.unionByName(graded, allowMissingColumns=True).filter("contract_no IS NOT NULL").groupBy("contract_no").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast(METRES).alias(name) for name in names]
+    )
+    greige, inspected = F.col("greige_meter"), F.col("inspected_meter")
+    # In hundredths, so that nothing is rounded before the last step.
+    top, bottom = (F.abs(c * 100).cast("decimal(24,0)") for c in (inspected, greige))
+    rounded = divided(top * 20000 + bottom, bottom * 2) * F.signum(inspected).cast("int") * F.signum(greige).cast("int")
+    excess = F.greatest(F.col("c_meter") - greige * F.lit(Decimal(c_allowance)), F.lit(0))
+    return both.withColumns({
+        "yield_pct": F.when(greige != 0, (rounded.cast("decimal(28,0)") / 100).cast("decimal(28,2)")), "c_excess": excess.cast("decimal(26,4)")
+    })

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tenun.operators import documents as ops
-from tenun.plans.output import publish_once
+from tenun.plans.output import publish_once, publish_version
 from tenun.session import hadoop_fs, work_dir
 from tenun.sources.tables import Tables
 
@@ -66,6 +66,12 @@ DOCUMENT_KINDS = {
 }
 
 
+def _inputs_fingerprint(spark: SparkSession, folder: str) -> str:
+    t = Tables(spark, folder)
+    inputs = sorted({name for _, names in DOCUMENT_KINDS.values() for name in names})
+    return snapshot_fingerprint(spark, [t.path(n) for n in inputs])
+
+
 def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
                      target: str | None = None) -> DataFrame:
     """Export every invoice, contract and sample document, one folder per kind.
@@ -78,10 +84,8 @@ def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
     exactly once. Returns the manifest ``(kind, documents)`` counted from the
     published folders.
     """
-    t = Tables(spark, folder)
     if target is None:
-        inputs = sorted({name for _, names in DOCUMENT_KINDS.values() for name in names})
-        target = work_dir(spark, "exports", snapshot_fingerprint(spark, [t.path(n) for n in inputs]), fmt)
+        target = work_dir(spark, "exports", _inputs_fingerprint(spark, folder), fmt)
     manifest = []
     for kind, (job, _) in DOCUMENT_KINDS.items():
         path = f"{target.rstrip('/')}/{kind}"
@@ -90,3 +94,18 @@ def export_documents(spark: SparkSession, folder: str, fmt: str = "parquet",
         # Read back with the documents' schema, so text formats are not inferred again.
         manifest.append((kind, spark.read.schema(docs.schema).format(fmt).load(path).count()))
     return spark.createDataFrame(manifest, "kind string, documents bigint")
+
+
+def refresh_documents(spark: SparkSession, folder: str, target: str, fmt: str = "parquet") -> DataFrame:
+    """Keep ``<target>/<kind>`` current on any store: export again if the inputs have changed, else keep what is there.
+
+    Readers find the finished files of a kind with ``published_files``. Returns
+    the manifest with the ``files`` of each kind.
+    """
+    version = f"{_inputs_fingerprint(spark, folder)}-{fmt}"
+    manifest = []
+    for kind, (job, _) in DOCUMENT_KINDS.items():
+        docs = job(spark, folder)
+        files = publish_version(spark, docs, f"{target.rstrip('/')}/{kind}", version, fmt)
+        manifest.append((kind, files, spark.read.schema(docs.schema).format(fmt).load(files).count()))
+    return spark.createDataFrame(manifest, "kind string, files string, documents bigint")

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from tenun.operators import search as ops
 from tenun.operators.contracts import with_customer
 from tenun.operators.rates import rate_history
+from tenun.operators.search_index import build_index, search_with_index
 from tenun.plans import DEFAULT_AS_OF
+from tenun.plans.output import fresh_path, write_new
 from tenun.plans.sqltext import reference_sql
 from tenun.sources.tables import Tables
 
+PRODUCT_TEXTS = ["fabric_no", "customer", "color"]
+
 
 def search_customers(spark: SparkSession, folder: str, q: str = "KA") -> DataFrame:
     """Customers whose name or address contains ``q``, ignoring case."""
@@ -249,3 +253,16 @@ SELECT position AS row_no, position, id, created_at, sell_rate, buy_rate, spread
        n.total AS total_rows, greatest(1, ceil(n.total / 10))::BIGINT AS pages, 1::BIGINT AS page
 FROM r, n WHERE position <= 10
 """.strip()
+
+
+def build_product_index(spark: SparkSession, folder: str, target: str | None = None) -> str:
+    """Write the search index of all products to ``target``, a new folder, and return where it is."""
+    products = Tables(spark, folder).products
+    return write_new(build_index(products, PRODUCT_TEXTS), target or fresh_path(spark, "index", "products"))
+
+
+def indexed_product_search(spark: SparkSession, folder: str, q: str = "fb-0000001", index: str | None = None) -> DataFrame:
+    """The products that ``search_products`` finds, by a written index; one is built if none is given."""
+    index = index or build_product_index(spark, folder)
+    products = Tables(spark, folder).products.select("id", "fabric_no", "customer", "color")
+    return search_with_index(products, spark.read.parquet(index), PRODUCT_TEXTS, q)
