@@ -164,31 +164,24 @@ def orphan_counts(checks: Sequence[tuple]) -> DataFrame:
     distinct_on)``: a child row is an orphan when its key is not null and no
     parent has it. Checks against the same parent are unioned and answered by
     one left anti join, so each parent key set is scanned and shuffled once.
-    ``distinct_on`` counts distinct values of that column instead of rows.
+    ``distinct_on`` names a column whose repeated values are copies of one row.
     """
     by_parent: dict[str, list] = {}
     for check in checks:
         by_parent.setdefault(check[3], []).append(check)
-    distinct_checks = [c[0] for c in checks if c[6]]
     parts = []
     for items in by_parent.values():
         _, _, _, _, parent, parent_key, _ = items[0]
         keys = parent.select(parent_key.alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
         refs = None
         for name, child, child_key, _, _, _, distinct_on in items:
-            one = child.select(
-                F.lit(name).alias("check"), child_key.alias("_ck"),
-                (F.col(distinct_on) if distinct_on else F.lit(None)).cast("long").alias("_distinct"),
-            ).filter(F.col("_ck").isNotNull())
+            rows = child.dropDuplicates([distinct_on]) if distinct_on else child
+            one = rows.select(F.lit(name).alias("check"), child_key.alias("_ck")).filter(F.col("_ck").isNotNull())
             refs = one if refs is None else refs.unionByName(one)
-        orphans = refs.join(keys, refs["_ck"] == keys["_pk"], "left_anti")
-        if any(item[6] for item in items):
-            # Copies of one id count once: drop them before counting.
-            distinct = F.col("check").isin(distinct_checks)
-            orphans = orphans.filter(distinct).dropDuplicates(["check", "_distinct"]).unionByName(
-                orphans.filter(~distinct)
-            )
-        parts.append(orphans.groupBy("check").agg(F.count(F.lit(1)).cast("long").alias("orphans")))
+        # One row for each check and key is compared, however many rows a hot key has.
+        counted = refs.groupBy("check", "_ck").agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = counted.join(keys, counted["_ck"] == keys["_pk"], "left_anti")
+        parts.append(orphans.groupBy("check").agg(F.sum("_rows").cast("long").alias("orphans")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -256,9 +256,9 @@ def quality_default_fill(spark: SparkSession, folder: str,
     """Contracts' quality text, filled from the customer's default where blank."""
     t = Tables(spark, folder)
     mapping = DEFAULT_QUALITY if defaults is None else defaults
-    table = spark.createDataFrame(
-        [(int(k), v) for k, v in mapping.items()], "customer_id bigint, quality string"
-    )
+    # Written as literals, so that the planner knows how small the table is and broadcasts it.
+    entries = F.array(*[F.struct(F.lit(int(k)).cast("long").alias("customer_id"), F.lit(v).alias("quality")) for k, v in mapping.items()])
+    table = spark.range(1).select(F.inline(entries.cast("array<struct<customer_id:bigint,quality:string>>")))
     return ops.quality_default_fill(t.contracts, table)
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenun.operators import documents as ops
 from tenun.plans.output import publish_once, publish_version
-from tenun.session import hadoop_fs, work_dir
+from tenun.session import work_dir
 from tenun.sources.tables import Tables
 
 # Default remark wording of the packaged contract print.
@@ -45,18 +46,14 @@ def sample_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A name for the exact input files (path, size, modification time) behind ``paths``."""
-    digest = hashlib.sha1()
-    for path in paths:
-        fs, jpath = hadoop_fs(spark, path)
-        files = fs.listFiles(jpath, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:16]
+    """A name for the exact input files (path, size, modification time) behind ``paths``.
+
+    Spark lists the files; their contents are not read, and only the combined hash reaches the driver.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    entry = F.xxhash64("path", "length", "modificationTime")
+    count, mixed, total = files.agg(F.count(F.lit(1)), F.bit_xor(entry), F.sum(entry.cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{count}|{mixed}|{total}".encode()).hexdigest()[:16]
 
 
 DOCUMENT_KINDS = {
