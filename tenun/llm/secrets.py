@@ -12,6 +12,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: A run of these characters, long enough to test, may be a random token.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: So may a part of it, joined to words or digits.
+CANDIDATE_PART = r"[A-Za-z0-9+]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 SYMBOLS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"
@@ -147,9 +149,9 @@ def _evidence(v: Column) -> Column:
 
 
 def random_tokens(text: Column) -> Column:
-    """Array of (start, order, end, evidence) of every token long enough to test."""
+    """Array of (start, order, end, evidence) of every token long enough to test, and of its parts between / _ and -."""
     return F.transform(
-        _spans(text, CANDIDATE, "random"),
+        F.array_union(_spans(text, CANDIDATE, "random"), _spans(text, CANDIDATE_PART, "random")),
         lambda s: F.struct(s["start"], s["order"], s["end"], randomness(s["value"]).alias("evidence")),
     )
 
@@ -179,19 +181,29 @@ def find_secrets(text: Column, evidence: float) -> Column:
     """Sorted spans (start, order, end) of all secrets; ``order`` is the place in ``KINDS``.
 
     Random tokens with the ``evidence`` needed are added where no known format
-    overlaps them. Null and empty texts hold none.
+    covers them. Of a token and a part of it, the one with more evidence stays:
+    written words take evidence away, so they are left out, and random ones add
+    to it. Null and empty texts hold none.
     """
     text = F.coalesce(text, F.lit(""))
 
     def bare(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"], s["order"], s["end"]))
 
+    def strongest(tokens: Column) -> Column:
+        def beaten(token: Column) -> Column:
+            return F.exists(
+                tokens, lambda t: (t["start"] < token["end"]) & (token["start"] < t["end"]) & (t["evidence"] > token["evidence"])
+            )
+
+        return F.filter(tokens, lambda token: ~beaten(token))
+
     def with_random(known: Column) -> Column:
         def new(token: Column) -> Column:
-            overlap = F.exists(known, lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
-            return (token["evidence"] >= evidence) & ~overlap
+            covered = F.exists(known, lambda k: (k["start"] <= token["start"]) & (token["end"] <= k["end"]))
+            return (token["evidence"] >= evidence) & ~covered
 
-        return F.sort_array(F.concat(known, bare(F.filter(random_tokens(text), new))))
+        return F.sort_array(F.concat(known, bare(_named(F.filter(random_tokens(text), new), strongest))))
 
     known = bare(known_secrets(text))
     return known if math.isinf(evidence) else _named(known, with_random)
