@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from tables import make, write_tables
 from tenun.functions.formats import date_text, money_text
