@@ -1,14 +1,17 @@
 """Groups of near-duplicate texts by ProbMinHash.
 
-A text is the set of its five-word shingles. Each shingle arrives at random
-registers as a Poisson process whose rate is its weight; a register keeps its
-first arrival. All weights are equal, however often a shingle occurs, so two
-texts share a register's arrival with the probability of their sets' Jaccard
+A text is the set of its five-word shingles. One that repeats weighs twice as much
+as one that doesn't, however often it does, so that a passage repeated at length
+can't hide the rest. Each shingle arrives at random registers as a Poisson
+process whose rate is its weight; a register keeps its first arrival. Two texts
+share it with a probability that is never below their weighted Jaccard
 similarity. Texts that agree in a whole band of registers are compared exactly.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,10 +25,10 @@ SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 agrees in no band once in some 40,000 times.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Texts of a band are all compared with each other at once up to this many, and else in turns.
-SMALL_BAND = 8
-#: Longs of a text's parities: whether an odd number of its shingles fall on each bit.
-PARITIES = 16
+#: The bands by which most copies are linked before the others are looked at.
+FIRST_BANDS = 4
+#: About as many elements of texts are compared with as many others in one task.
+TILE = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,26 +106,35 @@ def _exponential(state: np.ndarray) -> np.ndarray:
     return -np.log((state >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54)
 
 
+def weighted(value: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of shingles, and for each of its units the shingle's index and an element.
+
+    Two texts' plain sets of elements are as similar as their weighted shingles.
+    """
+    weight = np.minimum(count, 2)
+    index = np.repeat(np.arange(len(value)), weight)
+    unit = np.arange(len(index)) - np.repeat(np.cumsum(weight) - weight, weight)
+    element = np.where(unit == 0, value[index], mix(value[index] + unit.astype(np.uint64) * _STEP))
+    return weight, index, (element & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
 def _sketch(batches):
-    """Per text: a hash of all its shingles and counts, its bands, its parities, and the low halves of its shingles, sorted."""
+    """Per text: a hash of all its shingles and counts, its bands, and its elements with their number."""
     for batch in batches:
-        content, bands, parities, kept = [], [], [], []
+        content, bands, kept = [], [], []
         for _, data, offsets in slices(batch["text"]):
             texts = len(offsets) - 1
             text, value, count = shingles(data, offsets)
-            arrived = first_arrivals(text, value, np.ones(len(text)), texts).reshape(texts, BANDS, BAND_REGISTERS)
+            weight, index, element = weighted(value, count)
+            arrived = first_arrivals(text, value, weight.astype(np.float64), texts).reshape(texts, BANDS, BAND_REGISTERS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (texts, BANDS))
             for i in range(BAND_REGISTERS):
                 band = mix(band + arrived[:, :, i] + _STEP)
             bands.append(band.astype(np.int64).ravel())
             cuts = np.searchsorted(text, np.arange(texts))
             content.append(np.add.reduceat(mix(value + mix(count.astype(np.uint64))), cuts).astype(np.int64))
-            low = (value & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True):
-                own = np.unique(low[a:b])
-                odd = np.bincount(own % (64 * PARITIES), minlength=64 * PARITIES) % 2
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
-                kept.append(own.tobytes())
+            cuts = np.searchsorted(text[index], np.arange(texts + 1))
+            kept += [np.unique(element[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         if content:
             ends = np.arange(len(batch) + 1)
             yield pa.RecordBatch.from_arrays(
@@ -131,26 +143,53 @@ def _sketch(batches):
                     batch["id"],
                     pa.array(np.concatenate(content)),
                     pa.ListArray.from_arrays(pa.array(ends * BANDS, pa.int32()), pa.array(np.concatenate(bands))),
-                    pa.ListArray.from_arrays(pa.array(ends * PARITIES, pa.int32()), pa.array(np.concatenate(parities))),
-                    pa.array(kept, pa.binary()),
+                    pa.array([len(own) for own in kept], pa.int64()),
+                    pa.array([own.tobytes() for own in kept], pa.binary()),
                 ],
-                ["key", "id", "content", "bands", "parities", "shingles"],
+                ["key", "id", "content", "bands", "size", "elements"],
             )
 
 
-def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(both / (len(a) + len(b) - both))
-    return pa.array(found, pa.float64())
+def spanning_links(sets: list[np.ndarray], classes: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar sets that tie together all sets which similar pairs and ``classes`` connect.
+
+    A set that has been reached is not compared with other reached ones, so a
+    group of copies takes few comparisons.
+    """
+    sizes = np.array([len(own) for own in sets])
+    _, code = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(code), dtype=bool)
+    waiting = np.ones(len(sets), dtype=bool)
+    open_owner, open_code = owner, code
+    links = []
+    while waiting.any():
+        reached = np.flatnonzero(classes == classes[np.argmax(waiting)])
+        queue = []
+        while len(reached) or queue:
+            if len(reached):
+                waiting[reached] = False
+                queue.extend(reached.tolist())
+                still = waiting[open_owner]
+                open_owner, open_code = open_owner[still], open_code[still]
+            if not len(open_owner):
+                return links
+            one = queue.pop()
+            own = code[ends[one] - sizes[one] : ends[one]]
+            marked[own] = True
+            both = np.bincount(open_owner[marked[open_code]], minlength=len(sets))
+            marked[own] = False
+            similar = np.flatnonzero(waiting & (both / (sizes + sizes[one] - both) >= similarity))
+            links += [(one, other) for other in similar.tolist()]
+            reached = np.flatnonzero(waiting & np.isin(classes, classes[similar])) if len(similar) else similar
+    return links
 
 
 def near_duplicates(docs: DataFrame, key: str, text: Column, similarity: float = 0.8) -> DataFrame:
     """``key`` and ``class_id``, the lowest key of all texts linked to it, for every row.
 
-    Texts are linked if their sets of shingles have a Jaccard similarity of
+    Texts are linked if their weighted shingles have a Jaccard similarity of
     ``similarity`` or more; case and punctuation don't count. Links chain. Null
     is an empty text, and empty texts are copies of each other. ``key`` is an
     integer that may repeat or be null; ``class_id`` is null if no linked row has
@@ -165,58 +204,80 @@ def near_duplicates(docs: DataFrame, key: str, text: Column, similarity: float =
     rows = docs.select(
         F.col(key).cast("long").alias("key"), F.monotonically_increasing_id().alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text")
     )
-    sketches = saved(rows.mapInArrow(_sketch, "key long, id long, content long, bands array<long>, parities array<long>, shingles binary"))
+    sketches = saved(rows.mapInArrow(_sketch, "key long, id long, content long, bands array<long>, size long, elements binary"))
     # From here on copies count once, as the one with the lowest number.
-    texts = saved(sketches.groupBy("content").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("bands").alias("bands")))
-    entries = texts.select("id", F.explode("bands").alias("band"))
-    sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    entries = saved(entries.join(sizes, "band"))
-    compared = saved(sketches.select("id", "shingles").join(entries.select("id").distinct(), "id", "left_semi"))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        left = compared.select(F.col("id").alias("a"), F.col("shingles").alias("_left"))
-        right = compared.select(F.col("id").alias("b"), F.col("shingles").alias("_right"))
-        both = pairs.distinct().join(left, "a").join(right, "b")
-        return both.where(F.arrow_udf(_jaccard, "double")("_left", "_right") >= similarity).select("a", "b")
-
-    # The order of a band's texts is random, but the same in all bands, so bands with the same texts repeat few pairs.
-    order = F.xxhash64("id")
-    place = F.when(F.col("size") > SMALL_BAND, (order / F.lit(2.0**64) + 0.5) * F.col("size")).otherwise(0.0)
-    parities = sketches.select("id", F.octet_length("shingles").alias("length"), *[F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES)])
-    waiting = entries.select("id", "band", order.alias("order"), place.alias("place")).join(parities, "id")
-    waiting = saved(waiting.withColumn("class", F.col("id")))
-    found, start, end = None, 0, 2
-    while True:
-        # Each turn compares the texts at the next places with all later ones of other classes.
-        more = saved(links(_possible_pairs(waiting, start, end, similarity)))
-        found = more if found is None else found.unionByName(more)
-        classes = saved(components(found))
-        named = waiting.drop("class").join(classes.select(F.col("node").alias("id"), F.col("component").alias("class")), "id", "left")
-        named = named.withColumn("class", F.coalesce("class", "id"))
-        # A band is done when all its texts have had their turn or are in one class.
-        still = named.groupBy("band").agg(F.max("place").alias("_last"), F.min("class").alias("_low"), F.max("class").alias("_high"))
-        still = still.where((F.col("_last") >= end) & (F.col("_low") != F.col("_high"))).select("band")
-        waiting = saved(named.join(still, "band", "left_semi"))
-        if waiting.isEmpty():
-            break
-        start, end = end, 4 * end
-    merged = texts.select("content", "id", "key").join(classes.withColumnRenamed("node", "id"), "id", "left")
+    alike = [F.min("id").alias("id"), F.min("key").alias("key"), F.first("size").alias("size"), F.first("bands").alias("bands")]
+    texts = saved(sketches.groupBy("content").agg(*alike))
+    entries = texts.select("id", "size", F.posexplode("bands").alias("number", "band"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("_texts")).where("_texts > 1").select("band")
+    # Sizes of similar texts are on the same step of this width or on neighbouring ones.
+    step = F.floor(F.log("size") / (-math.log(min(similarity, 0.99)) * 1.0001))
+    entries = entries.join(shared, "band").select("id", "size", "number", "band", F.explode(F.array(step, step + 1)).alias("step"))
+    entries = saved(entries.select("id", "size", "number", F.xxhash64("band", "step").alias("group")))
+    # Never broadcast: both sides grow with the corpus.
+    elements = saved(sketches.select("id", "elements").join(entries.select("id").distinct().hint("merge"), "id", "left_semi"))
+
+    first = entries.where(F.col("number") < FIRST_BANDS).withColumn("class", F.col("id"))
+    found = saved(_links(_tiles(first), elements, similarity))
+    classes = saved(components(found)).withColumnRenamed("node", "id")
+    # What is linked by now need not be compared again, which keeps large groups of copies small.
+    named = entries.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    found = found.unionByName(saved(_links(_crossed_tiles(saved(named)), elements, similarity)))
+    classes = saved(components(found)).withColumnRenamed("node", "id")
+
+    merged = texts.select("content", "id", "key").join(classes, "id", "left")
     merged = merged.select("content", "key", F.coalesce("component", "id").alias("class"))
     lowest = merged.groupBy("class").agg(F.min("key").alias("class_id"))
     merged = merged.join(lowest, "class").select("content", "class_id")
     return sketches.select(F.col("key").alias(key), "content").join(merged, "content").select(key, "class_id")
 
 
-def _possible_pairs(entries: DataFrame, start: int, end: int, similarity: float) -> DataFrame:
-    """Pairs of each band's texts at places from ``start`` to before ``end`` with later ones, if they may be linked.
+def _groups(entries: DataFrame) -> DataFrame:
+    """Groups of several classes, with the sizes of the largest class and of the rest; equal groups once."""
+    total, texts, mark = F.sum("size").alias("total"), F.count("*").alias("texts"), F.bit_xor(F.xxhash64("id")).alias("mark")
+    classes = entries.groupBy("group", "class").agg(total, texts, mark)
+    groups = classes.groupBy("group").agg(
+        F.count("*").alias("classes"),
+        F.sum("total").alias("total"),
+        F.sum("texts").alias("texts"),
+        F.bit_xor("mark").alias("mark"),
+        F.max(F.struct("total", "texts", "class")).alias("main"),
+    )
+    once = groups.where("classes > 1").groupBy("mark", "total", "texts").agg(F.min(F.struct("group", "main")).alias("kept"))
+    return once.select("kept.group", F.col("kept.main.class").alias("main"), *[
+        F.greatest(F.lit(1), F.least(number, F.ceil(size / TILE))).cast("int").alias(name)
+        for name, number, size in (
+            ("tiles", F.col("texts"), F.col("total")),
+            ("main_tiles", F.col("kept.main.texts"), F.col("kept.main.total")),
+            ("other_tiles", F.col("texts") - F.col("kept.main.texts"), F.col("total") - F.col("kept.main.total")),
+        )
+    ])
 
-    Left out are texts of one class, and those whose parities differ too often:
-    each such bit stands for a shingle that only one of the two texts has.
-    """
-    left, right = entries.alias("l"), entries.where((F.col("place") >= start) & (F.col("place") < end)).alias("r")
-    differ = sum((F.bit_count(F.col(f"l.p{i}").bitwiseXOR(F.col(f"r.p{i}"))) for i in range(PARITIES)), F.lit(0))
-    # Shingles have four bytes. The share is that of unlike shingles in both sets at the lowest similarity.
-    most = (F.col("l.length") + F.col("r.length")) / 4 * ((1 - similarity) / (1 + similarity)) + 1e-6
-    wanted = (F.col("l.band") == F.col("r.band")) & (F.col("r.order") < F.col("l.order")) & (F.col("l.class") != F.col("r.class"))
-    both = left.join(right, wanted & (differ <= most))
-    return both.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """The texts of each group dealt into tiles, each to be compared in itself."""
+    dealt = entries.join(_groups(entries), "group")
+    return dealt.select("id", "class", "group", F.pmod(F.xxhash64("id", "group"), "tiles").alias("low"), F.lit(0).alias("high"))
+
+
+def _crossed_tiles(entries: DataFrame) -> DataFrame:
+    """Pairs of tiles in which each text meets all those of its group, but for pairs within the largest class."""
+    dealt = entries.join(_groups(entries), "group")
+    deal = F.xxhash64("id", "group")
+    is_main = F.col("class") == F.col("main")
+    tile = F.when(is_main, F.col("other_tiles") + F.pmod(deal, "main_tiles")).otherwise(F.pmod(deal, "other_tiles"))
+    last = F.when(is_main, F.col("other_tiles")).otherwise(F.col("other_tiles") + F.col("main_tiles")) - 1
+    dealt = dealt.select("id", "class", "group", tile.alias("tile"), F.explode(F.sequence(F.lit(0), last)).alias("other")).where("tile != other")
+    return dealt.select("id", "class", "group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+
+
+def _links(tiles: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between similar texts of a tile that are not tied together otherwise."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids = tile["id"].to_numpy()
+        sets = [np.frombuffer(own.as_buffer(), np.uint32) for own in tile["elements"]]
+        pairs = np.array(spanning_links(sets, tile["class"].to_numpy(), similarity), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    return tiles.join(elements.hint("merge"), "id").groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
