@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: Random lexicons, each giving one part of a fingerprint.
 LEXICONS = 16
-#: The lexicons draw on one in so many terms.
-TERM_SHARE = 4
 
 
 def terms(text: Column) -> Column:
@@ -18,15 +16,16 @@ def terms(text: Column) -> Column:
 
 
 def middle_terms(docs: DataFrame, text: Column, rarest: float = 0.002, commonest: float = 0.2) -> list[int]:
-    """Hashes of the drawn terms that occur in between ``rarest`` and ``commonest`` of all texts.
+    """Hashes of the terms that occur in between ``rarest`` and ``commonest`` of all different texts.
 
     These shares bound the inverse document frequency. They also bound the
     list: texts of n distinct terms have at most n / ``rarest`` terms that common.
     """
-    total = docs.count()
+    total = docs.select(F.xxhash64(text)).distinct().count()
     found = (
-        docs.select(F.explode(terms(text)).alias("term"))
-        .where(F.pmod("term", F.lit(TERM_SHARE)) == 0)
+        docs.select(text.alias("text"))
+        .distinct()
+        .select(F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .count()
         .where(F.col("count").between(rarest * total, commonest * total))
@@ -41,35 +40,37 @@ def with_fingerprint(df: DataFrame, text: str, name: str, lexicon: list[int]) ->
     before. The smallest that still holds a term of the text gives the hash of
     its sorted terms, so long and short texts are told apart equally well. A
     text without a term in ``lexicon`` uses all its terms; one without any term
-    is hashed as it stands. Null counts as empty.
+    is hashed as it stands. Null counts as empty. All other columns stay.
     """
+    free = "_" * (1 + max(map(len, df.columns)))  # longer than any column's name
+    own, chosen, taken = f"{free}own", f"{free}chosen", f"{free}taken"
     known = ", ".join(map(str, lexicon)) or "null"
     used = (
-        F.when(F.size("_chosen") > 0, F.col("_chosen"))
-        .when(F.size("_terms") > 0, F.col("_terms"))
+        F.when(F.size(chosen) > 0, F.col(chosen))
+        .when(F.size(own) > 0, F.col(own))
         .otherwise(F.array(F.xxhash64(F.coalesce(text, F.lit("")))))
     )
     numbers = F.array(*[F.lit(i) for i in range(LEXICONS)])
     ranks = F.transform(
-        numbers, lambda i: F.transform("_used", lambda term: F.shiftrightunsigned(F.xxhash64(term, i), 2))
+        numbers, lambda i: F.transform(taken, lambda term: F.shiftrightunsigned(F.xxhash64(term, i), 2))
     )
     # The smallest lexicon ends at the power of two above the lowest rank.
     ended = F.transform(
         ranks,
-        lambda own: F.struct(
-            own.alias("ranks"), F.pow(F.lit(2.0), F.ceil(F.log2(F.array_min(own) + 1))).cast("long").alias("end")
+        lambda ranked: F.struct(
+            ranked.alias("ranks"), F.pow(F.lit(2.0), F.ceil(F.log2(F.array_min(ranked) + 1))).cast("long").alias("end")
         ),
     )
     smallest = F.transform(
-        ended, lambda own: F.xxhash64(F.sort_array(F.filter(own["ranks"], lambda rank: rank < own["end"])))
+        ended, lambda each: F.xxhash64(F.sort_array(F.filter(each["ranks"], lambda rank: rank < each["end"])))
     )
     return (
-        df.withColumn("_terms", terms(F.coalesce(text, F.lit(""))))
+        df.withColumn(own, terms(F.coalesce(text, F.lit(""))))
         # One long list of numbers parses far faster than it builds as columns.
-        .withColumn("_chosen", F.expr(f"filter(_terms, term -> pmod(term, {TERM_SHARE}) = 0 and term in ({known}))"))
-        .withColumn("_used", used)
+        .withColumn(chosen, F.expr(f"filter({own}, term -> term in ({known}))"))
+        .withColumn(taken, used)
         .withColumn(name, smallest)
-        .drop("_terms", "_chosen", "_used")
+        .drop(own, chosen, taken)
     )
 
 

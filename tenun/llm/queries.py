@@ -57,31 +57,37 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint of every document beside those of the next document and of an edited text.
 
     The edited text ends in the beginning of the next document, which takes the
-    place of its last third; documents follow one another by descending id.
+    place of its last third; documents follow one another by descending id. Of
+    several documents with one id, the first in alphabetical order is the next
+    one. A document without an id has no next one, so its edited text just ends
+    early.
     """
     docs = _table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lexicon = middle_terms(docs, F.col("text"))
-    sizes = docs.select(F.col("doc_id").alias("key"), F.char_length("text").alias("n_chars"))
-    wanted = next_lower(docs.select("doc_id"), "doc_id").join(sizes, F.col("doc_id") == F.col("key"))
-    wanted = wanted.select(
-        F.col("next_key").alias("doc_id"), F.col("key"), "n_chars", F.floor(F.col("n_chars") / 3).cast("int").alias("cut")
-    )
+    n_chars = F.char_length("text")
+    cut = F.floor(n_chars / 3).cast("int")
+    known = docs.where("doc_id is not null")
+    cuts = known.groupBy(F.col("doc_id").alias("key")).agg(F.max(cut).alias("cut"))
+    wanted = next_lower(cuts.select(F.col("key").alias("doc_id")), "doc_id").join(cuts, F.col("doc_id") == F.col("key"))
+    wanted = wanted.select(F.col("next_key").alias("doc_id"), "key", "cut")
     # Only the beginning that the edit takes travels on, with the fingerprint of the whole text.
-    following = with_fingerprint(docs.join(wanted, "doc_id"), "text", "next_parts", lexicon).select(
-        F.col("key").alias("doc_id"), "n_chars", "cut", F.left("text", F.col("cut")).alias("beginning"), "next_parts"
+    following = known.groupBy("doc_id").agg(F.min("text").alias("text")).join(wanted, "doc_id")
+    following = with_fingerprint(following, "text", "next_parts", lexicon).select(
+        F.col("key").alias("doc_id"), F.left("text", F.col("cut")).alias("beginning"), "next_parts"
     )
-    edited = F.concat(F.left("text", F.col("n_chars") - F.col("cut")), "beginning")
-    both = docs.join(following, "doc_id").withColumn("edited", edited)
+    edited = F.concat(F.left("text", n_chars - cut), F.left(F.coalesce("beginning", F.lit("")), cut))
+    both = docs.join(following, "doc_id", "left").withColumn("edited", edited)
     both = with_fingerprint(both, "text", "parts", lexicon)
     both = with_fingerprint(both, "edited", "edited_parts", lexicon)
+    near_next = F.when(F.col("next_parts").isNull(), 0.0).otherwise(likeness(F.col("parts"), F.col("next_parts")))
     return both.select(
         "doc_id",
-        F.col("n_chars").cast("long").alias("n_chars"),
+        n_chars.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("parts")).alias("fingerprint"),
         as_text(F.col("edited_parts")).alias("edited_fingerprint"),
         likeness(F.col("parts"), F.col("edited_parts")).alias("near_edited"),
-        likeness(F.col("parts"), F.col("next_parts")).alias("near_next"),
+        near_next.alias("near_next"),
     )
 
 
