@@ -23,9 +23,10 @@ def middle_terms(docs: DataFrame, text: Column, rarest: float = 0.002, commonest
     """
     total = docs.select(F.xxhash64(text)).distinct().count()
     found = (
-        docs.select(text.alias("text"))
-        .distinct()
-        .select(F.explode(terms(F.col("text"))).alias("term"))
+        # Copies are told by a hash, so that only hashes are shuffled.
+        docs.select(F.xxhash64(text).alias("text"), terms(text).alias("terms"))
+        .dropDuplicates(["text"])
+        .select(F.explode("terms").alias("term"))
         .groupBy("term")
         .count()
         .where(F.col("count").between(rarest * total, commonest * total))

@@ -71,12 +71,13 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     wanted = next_lower(cuts.select(F.col("key").alias("doc_id")), "doc_id").join(cuts, F.col("doc_id") == F.col("key"))
     wanted = wanted.select(F.col("next_key").alias("doc_id"), "key", "cut")
     # Only the beginning that the edit takes travels on, with the fingerprint of the whole text.
-    following = known.groupBy("doc_id").agg(F.min("text").alias("text")).join(wanted, "doc_id")
+    following = known.join(wanted, "doc_id").groupBy("doc_id", "key", "cut").agg(F.min("text").alias("text"))
     following = with_fingerprint(following, "text", "next_parts", lexicon).select(
         F.col("key").alias("doc_id"), F.left("text", F.col("cut")).alias("beginning"), "next_parts"
     )
     edited = F.concat(F.left("text", n_chars - cut), F.left(F.coalesce("beginning", F.lit("")), cut))
-    both = docs.join(following, "doc_id", "left").withColumn("edited", edited)
+    # Documents without an id have no part in the join, so they are not shuffled.
+    both = known.join(following, "doc_id").unionByName(docs.where("doc_id is null"), allowMissingColumns=True).withColumn("edited", edited)
     both = with_fingerprint(both, "text", "parts", lexicon)
     both = with_fingerprint(both, "edited", "edited_parts", lexicon)
     near_next = F.when(F.col("next_parts").isNull(), 0.0).otherwise(likeness(F.col("parts"), F.col("next_parts")))
